@@ -160,6 +160,8 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, toler
                .join(contrib, "id", "left")
                .select("id", "dangling", "old",
                        (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        # Each round reads the previous ranks twice, so the plan would double every
+        # round; a reliable checkpoint per round keeps it one round deep.
         new = _checkpoint(new)
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass")).first()
