@@ -46,7 +46,7 @@ def linear_regression_predictions(spark: SparkSession, tables_dir: str, seed: in
 
 def sample_ratings(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Each rating row kept independently with probability ``fraction``, repeatably."""
-    return splits.bernoulli_sample(table(spark, tables_dir, "movie_ratings"), fraction, seed)
+    return splits.sample_file_rows(table(spark, tables_dir, "movie_ratings"), fraction, seed)
 
 
 def als_recommendations(spark: SparkSession, tables_dir: str, users: tuple[int, ...] = (1, 2, 3),

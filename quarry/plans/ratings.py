@@ -85,8 +85,12 @@ def daily_rating_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalog movies with no rating row at all."""
-    rated = table(spark, tables_dir, "movie_ratings").select("movie_id")
+    """Catalog movies with no rating row at all.
+
+    The rated ids are made distinct first (a map-side partial aggregate), so the anti
+    join moves one row per movie and a heavily rated movie is not one hot task.
+    """
+    rated = table(spark, tables_dir, "movie_ratings").select("movie_id").distinct()
     return table(spark, tables_dir, "movies").join(rated, "movie_id", "left_anti")
 
 
@@ -156,7 +160,7 @@ def movies_only_in_occupation(spark: SparkSession, tables_dir: str, occupation_a
                               occupation_b: str = "artist") -> DataFrame:
     """Rating rows (movie ids) of occupation A for movies occupation B never rated."""
     a = _occupation_movies(spark, tables_dir, occupation_a)
-    b = _occupation_movies(spark, tables_dir, occupation_b)
+    b = _occupation_movies(spark, tables_dir, occupation_b).distinct()
     return a.join(b, "movie_id", "left_anti")
 
 
