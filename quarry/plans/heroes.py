@@ -169,6 +169,17 @@ nm AS (
   WHERE regexp_full_match(t, '-?\d+\s[^"]*".*"[^"]*')),
 names AS (SELECT hero_id, arg_max(name, line_no) AS name FROM nm GROUP BY hero_id)"""
 
+PARSE_HERO_GRAPH_SQL = f"""
+WITH {_ADJ_SQL}
+SELECT hero_id, list_sort(flatten(list(neighbors))) AS neighbors FROM adj GROUP BY hero_id"""
+
+HERO_CONNECTED_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_ADJ_SQL},
+vs AS (SELECT hero_id AS v FROM adj UNION SELECT dst FROM edges),
+und AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
+reach(v, r) AS (SELECT v, v FROM vs UNION SELECT reach.v, und.b FROM reach JOIN und ON und.a = reach.r)
+SELECT v AS hero_id, min(r) AS component FROM reach GROUP BY v"""
+
 PARSE_HERO_NAMES_SQL = f"WITH {_NAMES_SQL} SELECT hero_id, name FROM names"
 
 HERO_EDGE_LIST_SQL = f"WITH {_ADJ_SQL} SELECT src, dst FROM edges"

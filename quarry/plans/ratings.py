@@ -255,6 +255,18 @@ FROM movie_ratings GROUP BY 1"""
 UNRATED_MOVIES_SQL = """
 SELECT * FROM movies m WHERE NOT EXISTS (SELECT 1 FROM movie_ratings r WHERE r.movie_id = m.movie_id)"""
 
+USER_RATING_LISTS_SQL = """
+SELECT user_id, list({'movie_id': movie_id, 'rating': rating} ORDER BY movie_id, rating) AS ratings
+FROM movie_ratings WHERE rating BETWEEN 1 AND 5 GROUP BY user_id"""
+
+MOVIE_RATING_COGROUP_SQL = """
+WITH ids AS (SELECT movie_id FROM movies UNION SELECT movie_id FROM movie_ratings),
+t AS (SELECT movie_id, list(title) AS titles FROM movies GROUP BY 1),
+r AS (SELECT movie_id, list(rating ORDER BY rating) FILTER (WHERE rating IS NOT NULL) AS ratings
+      FROM movie_ratings GROUP BY 1)
+SELECT ids.movie_id, coalesce(t.titles, []::VARCHAR[]) AS titles, coalesce(r.ratings, []::INTEGER[]) AS ratings
+FROM ids LEFT JOIN t USING (movie_id) LEFT JOIN r USING (movie_id)"""
+
 RATINGS_BY_AGE_BAND_SQL = """
 SELECT CASE WHEN v.age IS NULL THEN NULL WHEN v.age < 18 THEN 'Under 18' WHEN v.age < 25 THEN '18-24'
             WHEN v.age < 35 THEN '25-34' WHEN v.age < 45 THEN '35-44' WHEN v.age < 50 THEN '45-49'

@@ -33,10 +33,11 @@ def adjacency_lines(lines: DataFrame) -> DataFrame:
 
 
 def merged_adjacency(lines: DataFrame) -> DataFrame:
-    """One row per vertex with the neighbour ids of all its lines (repeats kept)."""
+    """One row per vertex with the neighbour ids of all its lines (repeats kept), in
+    ascending order so the table is the same however the lines were split into tasks."""
     return (adjacency_lines(lines)
             .groupBy("hero_id")
-            .agg(F.flatten(F.collect_list("neighbors")).alias("neighbors")))
+            .agg(F.array_sort(F.flatten(F.collect_list("neighbors"))).alias("neighbors")))
 
 
 def edge_list(lines: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def norm(value, digits: int = 9):
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(value, dict):
-        return tuple(sorted((k, norm(v, digits)) for k, v in value.items()))
+        return tuple(norm(v, digits) for v in value.values())
     if isinstance(value, (list, tuple)):
         return tuple(norm(v, digits) for v in value)
     if hasattr(value, "asDict"):
