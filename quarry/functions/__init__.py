@@ -10,16 +10,19 @@ from quarry.functions.text import (
 from quarry.functions.values import (
     age_band,
     fahrenheit,
+    fixed_decimals,
     genre_array,
     ordinal_label,
     title_year,
     truncated_mean,
     usable_rating,
+    zero_padded,
 )
 
 __all__ = [
     "age_band",
     "fahrenheit",
+    "fixed_decimals",
     "genre_array",
     "hashtags",
     "normalized_tokens",
@@ -29,4 +32,5 @@ __all__ = [
     "title_year",
     "truncated_mean",
     "usable_rating",
+    "zero_padded",
 ]

@@ -33,6 +33,16 @@ def truncated_mean(total: str, count: str) -> Column:
     return F.expr(f"CAST(`{total}` AS BIGINT) div CAST(`{count}` AS BIGINT)")
 
 
+def fixed_decimals(value: Column, places: int = 2) -> Column:
+    """Report text of a number with exactly ``places`` decimals and no digit grouping."""
+    return F.format_string(f"%.{places}f", value.cast("double"))
+
+
+def zero_padded(value: Column, width: int) -> Column:
+    """Report text of an integer left-padded with zeros to ``width`` digits."""
+    return F.format_string(f"%0{width}d", value.cast("long"))
+
+
 def ordinal_label(rank: Column) -> Column:
     """``1-st``, ``2-nd``, ``3-rd``, otherwise ``<rank>-th``."""
     return (

@@ -46,12 +46,13 @@ def edge_list(lines: DataFrame) -> DataFrame:
             .select(F.col("hero_id").alias("src"), F.explode("neighbors").alias("dst")))
 
 
-def vertex_names(lines: DataFrame) -> DataFrame:
+def vertex_names(lines: DataFrame, id_below: int | None = None) -> DataFrame:
     """``(hero_id, name)`` from lines ``ID "NAME"``.
 
     A usable line, once trimmed, starts with an integer id and white space and holds at
     least two double quotes; the name is the text between the first and the last
     quote, unchanged.  When an id has several usable lines the greatest ``line_no`` wins.
+    ``id_below`` keeps only ids smaller than it.
     """
     trimmed = strip_white(F.col("line"))
     head = F.regexp_extract(trimmed, r"^(-?\d+)\s", 1)
@@ -61,5 +62,7 @@ def vertex_names(lines: DataFrame) -> DataFrame:
         head.try_cast("long").alias("hero_id"),
         F.regexp_extract(trimmed, quoted, 1).alias("name"),
     ).filter(F.col("hero_id").isNotNull())
+    if id_below is not None:
+        usable = usable.filter(F.col("hero_id") < id_below)
     return (usable.groupBy("hero_id")
             .agg(F.max_by("name", "line_no").alias("name")))

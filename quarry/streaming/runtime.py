@@ -101,3 +101,18 @@ def write_batches(stream: DataFrame, outputs: dict[str, tuple[str, object]], che
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Rows of every committed batch written by :func:`write_batches`."""
     return spark.read.parquet(path).select(*columns)
+
+
+def append_to_jdbc(stream: DataFrame, url: str, table: str, checkpoint: str,
+                   properties: dict[str, str] | None = None) -> None:
+    """Append each micro-batch to a database table through JDBC.
+
+    Rows carry their ``batch_id``.  A batch replayed after a failure may be appended
+    twice, so readers keep one copy per (batch_id, key); the JDBC driver jar must be on
+    the classpath.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id))
+         .write.jdbc(url, table, mode="append", properties=properties or {}))
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
