@@ -43,15 +43,20 @@ def build_session(master: str | None = None, app_name: str = "quarry", **conf: s
     return builder.getOrCreate()
 
 
+# Session setting that pins the shared folder once it has been chosen.
+ROOT_KEY = "spark.quarry.sharedRoot"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables, checkpoints and stream state.
 
     Reads ``spark.checkpoint.dir`` (or a checkpoint folder set on the context).  If none
     is set and the session runs in local mode, a fresh temporary folder is taken and set
     as the checkpoint folder; a cluster session without one is an error, because a
-    machine-local folder is not visible to the other executors.
+    machine-local folder is not visible to the other executors.  The choice is pinned
+    in the session, so every job of the session uses the same folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get(ROOT_KEY, None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -60,6 +65,7 @@ def shared_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="quarry-")
         spark.sparkContext.setCheckpointDir(root)
+    spark.conf.set(ROOT_KEY, root)
     return root.rstrip("/")
 
 

@@ -46,9 +46,14 @@ def drop_redelivered(stream: DataFrame, key: str, arrival: str = "received_at",
     return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark([key])
 
 
+# Version of the stream plans; bump it when a job's plan changes incompatibly, so the
+# job starts from fresh state instead of resuming from a checkpoint of another plan.
+STATE_VERSION = 2
+
+
 def job_paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
     """(output folder, checkpoint folder) of a streaming job."""
-    root = f"{output_root(spark, tables_dir)}/streams/{job}"
+    root = f"{output_root(spark, tables_dir)}/streams/v{STATE_VERSION}/{job}"
     return f"{root}/output", f"{root}/checkpoint"
 
 
