@@ -115,8 +115,10 @@ def test_heavy_user_is_sliced_without_changing_pairs(spark):
     df = spark.createDataFrame(_ratings(rows), "user_id long, movie_id long, rating int, rated_at long")
     sums = sim.user_item_sums(df)
     sliced = {tuple(r) for r in sim.pair_sums(sums, items_per_slice=8).collect()}
+    capped = {tuple(r) for r in sim.pair_sums(sums, items_per_slice=1).collect()}
+    by_rows = {tuple(r) for r in sim.pair_sums(sums, sizes=sim.user_sizes(df)).collect()}
     whole = {tuple(r) for r in sim.pair_sums(sums, items_per_slice=10_000).collect()}
-    assert sliced == whole and len(whole) == 60 * 59 // 2
+    assert sliced == capped == by_rows == whole and len(whole) == 60 * 59 // 2
 
 
 def test_connection_counts_and_degrees(spark):
