@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import usable_rating
 from quarry.operators import models, splits
 from quarry.plans._common import table, titles, usable_ratings
-from quarry.plans.ratings import _user_genre_counts, catalog_genres
-from quarry.streaming import posts as post_jobs
+from quarry.plans.ratings import catalog_genres, user_genre_counts
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 HOLDOUT_ORDER = ["rated_at", "movie_id", "rating"]
@@ -129,7 +127,7 @@ def viewer_kmeans(spark: SparkSession, tables_dir: str, k: int = 5, seed: int =
 def _genre_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
     """Users with usable ratings by catalog genre (sorted), cells = usable rating counts."""
     genres = catalog_genres(spark, tables_dir)
-    counts = _user_genre_counts(spark, tables_dir)
+    counts = user_genre_counts(spark, tables_dir)
     users = usable_ratings(spark, tables_dir).select("user_id").distinct()
     wide = counts.groupBy("user_id").pivot("genre", genres).agg(F.sum("c"))
     matrix = users.join(wide, "user_id", "left").fillna(0, subset=genres)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import age_band, genre_array, title_year, usable_rating
 from quarry.operators.relational import bounded_values, cogroup, top_k
-from quarry.plans._common import publish, table, titles, usable_ratings
+from quarry.plans._common import table, titles, usable_ratings
 from quarry.session import table_path
 from quarry.sources import files
 
@@ -115,7 +115,7 @@ def ratings_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
                  (F.sum("s") / F.sum("c")).alias("mean_rating")))
 
 
-def _user_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def user_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(user_id, genre, c, s)``: usable ratings and star sums per user and genre."""
     per_user_movie = usable_ratings(spark, tables_dir).groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
@@ -137,7 +137,7 @@ def user_genre_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     genres = catalog_genres(spark, tables_dir)
     grid = table(spark, tables_dir, "viewers").select(
         "user_id", F.explode(F.array(*[F.lit(g) for g in genres]).cast("array<string>")).alias("genre"))
-    counts = _user_genre_counts(spark, tables_dir).select("user_id", "genre", F.col("c").alias("n"))
+    counts = user_genre_counts(spark, tables_dir).select("user_id", "genre", F.col("c").alias("n"))
     return (grid.join(counts, ["user_id", "genre"], "left")
             .select("user_id", "genre", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
@@ -215,7 +215,7 @@ def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str,
 def ratings_by_occupation_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings, distinct raters and mean stars per viewer occupation and movie genre."""
     viewers = table(spark, tables_dir, "viewers").select("user_id", "occupation")
-    return (_user_genre_counts(spark, tables_dir).join(viewers, "user_id")
+    return (user_genre_counts(spark, tables_dir).join(viewers, "user_id")
             .groupBy("occupation", "genre")
             .agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("n_users"),
                  (F.sum("s") / F.sum("c")).alias("mean_rating")))

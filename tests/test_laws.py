@@ -148,7 +148,7 @@ def test_kmeans_fixed_point(spark, mid_dir):
 
 def _genre_matrix_py(spark, d):
     genres = ratings.catalog_genres(spark, d)
-    counts = ratings._user_genre_counts(spark, d).collect()
+    counts = ratings.user_genre_counts(spark, d).collect()
     users = sorted({r.user_id for r in usable_ratings(spark, d).select("user_id").distinct().collect()})
     ui = {u: i for i, u in enumerate(users)}
     gi = {g: i for i, g in enumerate(genres)}
