@@ -1,8 +1,9 @@
 """A keyed table of current values maintained by merging batches.
 
-The table is a folder of immutable versions ``v=<n>``; merging a batch writes version
-``n + 1`` from version ``n`` and the batch, so a merge never overwrites what it reads
-and a failed merge leaves the previous version current.  The merge rule keeps, per
+The table is a folder of immutable versions ``v=<n>/attempt=<tag>``; merging a batch
+writes version ``n + 1`` from version ``n`` and the batch into a new folder, so a merge
+never overwrites or deletes anything and a failed merge leaves the previous version
+current.  The merge rule keeps, per
 (user, movie), the row with the greatest (rated_at, rating): a max over a total order
 is associative, commutative and idempotent, so batch split, batch order and reruns do
 not change the final table.
@@ -14,6 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import attempt_tag, latest_batch
+
 KEY = ["user_id", "movie_id"]
 COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 
@@ -35,13 +38,13 @@ def _latest_version(spark: SparkSession, path: str) -> int | None:
 
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The latest version of the table at ``path``, or None before the first merge."""
-    latest = _latest_version(spark, path)
-    if latest is None:
+    if _latest_version(spark, path) is None:
         return None
-    return spark.read.parquet(f"{path}/v={latest}").select(*COLUMNS)
+    return latest_batch(spark, path, "v", COLUMNS)
 
 
 def write_version(path: str, df: DataFrame) -> None:
     """Store ``df`` as the next version of the table at ``path``."""
     latest = _latest_version(df.sparkSession, path)
-    df.select(*COLUMNS).write.mode("overwrite").parquet(f"{path}/v={(latest or 0) + 1}")
+    target = f"{path}/v={(latest or 0) + 1}/attempt={attempt_tag()}"
+    df.select(*COLUMNS).write.mode("errorifexists").parquet(target)

@@ -1,8 +1,8 @@
 """Ingestion jobs: validate raw tables, quarantine bad rows, write clean tables.
 
-Each job writes its clean table and its quarantine under the output area of the input
-folder, replacing earlier output, and returns the clean table read back.  Rerunning a
-job over the same input leaves the same tables.
+Each job writes its clean table and its quarantine as a new run under the output area
+of the input folder (earlier runs are never touched) and returns the clean table read
+back.  Rerunning a job over the same input writes the same rows again.
 """
 
 from __future__ import annotations
@@ -82,7 +82,7 @@ def streaming_movie_popularity(spark: SparkSession, tables_dir: str) -> DataFram
     counts = (runtime.stream_table(spark, tables_dir, "movie_ratings")
               .groupBy("movie_id").agg(F.count(F.lit(1)).alias("n")))
     runtime.replace_each_batch(counts, out, checkpoint)
-    return spark.read.parquet(out).select("movie_id", "n")
+    return runtime.read_latest(spark, out, ["movie_id", "n"])
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views by name.

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from quarry.plans._common import table
 from quarry.session import table_path
-from quarry.sources import files
+from quarry.sources import files, fresh_path
 
 TOTAL_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()),
@@ -47,9 +47,9 @@ def spender_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_spend_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write total spend per customer as JSON lines and return it read back with the
-    explicit schema (decimals round-trip exactly)."""
-    path = table_path(spark, tables_dir, "total_spent_json")
+    """Write total spend per customer as JSON lines into a new folder and return it read
+    back with the explicit schema (decimals round-trip exactly)."""
+    path = fresh_path(table_path(spark, tables_dir, "total_spent_json"))
     files.write_json(total_spent_by_customer(spark, tables_dir), path)
     return files.read_json(spark, path, TOTAL_SCHEMA)
 

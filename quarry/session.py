@@ -72,6 +72,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Version of the on-disk layout of written tables; a new layout gets a new folder so it
+# never mixes with files written in an older one.
+LAYOUT_VERSION = 2
+
+
 def output_root(spark: SparkSession, tables_dir: str) -> str:
     """Per-input-folder output area under the shared root.
 
@@ -80,7 +85,7 @@ def output_root(spark: SparkSession, tables_dir: str) -> str:
     """
     tag = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(tables_dir.rstrip("/")) or "tables")
     digest = hashlib.sha1(tables_dir.encode()).hexdigest()[:10]
-    return f"{shared_root(spark)}/quarry/{tag}-{digest}"
+    return f"{shared_root(spark)}/quarry/layout{LAYOUT_VERSION}/{tag}-{digest}"
 
 
 def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:

@@ -1,5 +1,14 @@
 """Readers, validating loaders and writers for the raw tables."""
 
-from quarry.sources.tables import read_table, table_location, write_table
+from quarry.sources.tables import (
+    all_batches,
+    attempt_tag,
+    fresh_path,
+    latest_batch,
+    read_table,
+    table_location,
+    write_table,
+)
 
-__all__ = ["read_table", "table_location", "write_table"]
+__all__ = ["all_batches", "attempt_tag", "fresh_path", "latest_batch", "read_table", "table_location",
+           "write_table"]

@@ -7,7 +7,11 @@ being re-inferred, and Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.sources import schemas
 
@@ -25,15 +29,54 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_location(tables_dir, name))
 
 
+def fresh_path(path: str) -> str:
+    """A new folder under ``path`` for one write: ``<path>/run=<UTC time>-<random>``.
+
+    Writes never replace or delete earlier output; each run adds its own folder and
+    readers take the latest one.
+    """
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}"
+    return f"{path.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:12]}"
+
+
+def attempt_tag() -> str:
+    """A unique, always non-numeric partition value for one write attempt."""
+    return "a" + uuid.uuid4().hex[:16]
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` with ``df`` and return it read back.
+    """Write ``df`` as a new run of the table at ``path`` and return it read back.
 
-    Overwriting makes a rerun over the same input leave the same table.  Returning the
-    read-back table cuts the lineage, so later stages start from the stored files.
+    Rerunning a job over the same input writes a new run with the same rows.  Returning
+    the read-back run cuts the lineage, so later stages start from the stored files.
     """
-    writer = df.write.mode("overwrite")
+    target = fresh_path(path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path).select(*df.columns)
+    writer.parquet(target)
+    spark = df.sparkSession
+    if not partition_by:
+        return spark.read.schema(df.schema).parquet(target)
+    return spark.read.parquet(target).select(*df.columns)
+
+
+def latest_batch(spark: SparkSession, path: str, key: str, columns: list[str]) -> DataFrame:
+    """Rows of the greatest ``key`` partition under ``path`` (one attempt of it).
+
+    Folders are ``<key>=<n>/attempt=<tag>``; attempts of one key hold the same rows, so
+    the smallest tag is taken.
+    """
+    stored = spark.read.parquet(path)
+    latest = stored.agg(F.max(key)).first()[0]
+    one = stored.filter(F.col(key) == latest)
+    attempt = one.agg(F.min("attempt")).first()[0]
+    return one.filter(F.col("attempt") == attempt).select(*columns)
+
+
+def all_batches(spark: SparkSession, path: str, key: str, columns: list[str]) -> DataFrame:
+    """Rows of every ``key`` partition under ``path``, one attempt per key."""
+    stored = spark.read.parquet(path)
+    firsts = stored.groupBy(key).agg(F.min("attempt").alias("attempt"))
+    return stored.join(firsts, [key, "attempt"]).select(*columns)

@@ -79,7 +79,7 @@ def running_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, checkpoint = runtime.job_paths(spark, tables_dir, "running_action_counts")
     counts = valid_events(_log_stream(spark, tables_dir)).groupBy("action").agg(F.count(F.lit(1)).alias("n"))
     runtime.replace_each_batch(counts, out, checkpoint)
-    return spark.read.parquet(out).select("action", "n")
+    return runtime.read_latest(spark, out, ["action", "n"])
 
 
 def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "action", "n"))
     runtime.replace_each_batch(counts, out, checkpoint)
-    return spark.read.parquet(out).select("window_start", "action", "n")
+    return runtime.read_latest(spark, out, ["window_start", "action", "n"])
 
 
 def log_volume_windows(spark: SparkSession, tables_dir: str, size: str = "10 minutes",
@@ -104,7 +104,7 @@ def log_volume_windows(spark: SparkSession, tables_dir: str, size: str = "10 min
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "n", "total_latency_ms"))
     runtime.replace_each_batch(counts, out, checkpoint)
-    return spark.read.parquet(out).select("window_start", "window_end", "n", "total_latency_ms")
+    return runtime.read_latest(spark, out, ["window_start", "window_end", "n", "total_latency_ms"])
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views by name.

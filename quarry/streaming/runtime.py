@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import output_root
-from quarry.sources import schemas
+from quarry.sources import all_batches, attempt_tag, latest_batch, schemas
 
 # How long after a row's arrival a redelivered copy may still come; dedupe state for
 # an id is dropped once the arrival-time watermark passes this delay.
@@ -48,7 +48,7 @@ def drop_redelivered(stream: DataFrame, key: str, arrival: str = "received_at",
 
 # Version of the stream plans; bump it when a job's plan changes incompatibly, so the
 # job starts from fresh state instead of resuming from a checkpoint of another plan.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def job_paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
@@ -74,38 +74,43 @@ def append_files(stream: DataFrame, path: str, checkpoint: str, partition_by: li
 
 
 def replace_each_batch(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "complete") -> None:
-    """Write each batch's full result (complete mode) over the table at ``path``.
+    """Write each batch's full result (complete mode) as ``batch=<id>/attempt=<tag>``.
 
-    Replaying a batch writes the same result again, so the table is exactly the state
-    after the last committed batch.
+    Nothing is overwritten: a replayed batch writes another attempt with the same rows,
+    and :func:`read_latest` returns the result of the last batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={attempt_tag()}")
 
     run_available(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
 
 
 def write_batches(stream: DataFrame, outputs: dict[str, tuple[str, object]], checkpoint: str) -> None:
-    """Split every micro-batch into several outputs, each written under ``batch_id=<id>``.
+    """Split every micro-batch into several outputs, each written under
+    ``batch_id=<id>/attempt=<tag>``.
 
     ``outputs`` maps a name to ``(path, transform)`` where ``transform`` turns the batch
-    into that output.  The per-batch partition is overwritten, so a replayed batch
-    replaces what an interrupted attempt wrote.
+    into that output.  A replayed batch writes another attempt with the same rows and
+    :func:`read_batches` keeps one attempt per batch, so nothing is overwritten.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        tag = attempt_tag()
         for path, transform in outputs.values():
-            (transform(batch).withColumn("batch_id", F.lit(batch_id))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(path))
+            transform(batch).write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={tag}")
         batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Rows of every committed batch written by :func:`write_batches`."""
-    return spark.read.parquet(path).select(*columns)
+    """Rows of every batch written by :func:`write_batches`, one attempt per batch."""
+    return all_batches(spark, path, "batch_id", columns)
+
+
+def read_latest(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The result of the last batch written by :func:`replace_each_batch`."""
+    return latest_batch(spark, path, "batch", columns)
 
 
 def append_to_jdbc(stream: DataFrame, url: str, table: str, checkpoint: str,

@@ -47,7 +47,8 @@ def test_adjacency_and_names_from_text_files(spark, tmp_path):
 
 def test_sorted_text_export_reads_back_in_file_order(spark, small_dir):
     rows = [tuple(r) for r in similarity.export_similarities_sorted_text(spark, small_dir).collect()]
-    folder = table_path(spark, small_dir, "movie_pair_cosine_text")
+    parent = table_path(spark, small_dir, "movie_pair_cosine_text")
+    folder = os.path.join(parent, sorted(os.listdir(parent))[-1])
     in_files = []
     for name in sorted(os.listdir(folder)):
         if name.startswith("part-"):
