@@ -152,7 +152,7 @@ def hero_neighbor_array_stats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.array_contains("neighbors", F.col("hero_id")).alias("has_self"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 _ADJ_SQL = r"""
 adj AS (
   SELECT line_no, toks[1] AS hero_id, toks[2:] AS neighbors FROM (

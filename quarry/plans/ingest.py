@@ -85,7 +85,7 @@ def streaming_movie_popularity(spark: SparkSession, tables_dir: str) -> DataFram
     return runtime.read_latest(spark, out, ["movie_id", "n"])
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 INGEST_MOVIE_RATINGS_SQL = """
 SELECT DISTINCT user_id, movie_id, rating, to_timestamp(rated_at) AS rated_at FROM movie_ratings
 WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 1 AND 5"""

@@ -158,7 +158,7 @@ def rating_gender_chi_squared(spark: SparkSession, tables_dir: str) -> DataFrame
     return spark.createDataFrame([(statistic, dof, p_value)], "statistic double, dof int, p_value double")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 HOLDOUT_SPLIT_PER_USER_SQL = """
 SELECT user_id, movie_id, rating, rated_at, CAST(position AS INTEGER) AS position,
        CASE WHEN position BETWEEN 1 AND 10 THEN 'test' ELSE 'train' END AS split

@@ -61,7 +61,7 @@ def age_friends_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pearson_and_spearman(people, "age", "num_friends")
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 FRIENDS_BY_AGE_SQL = """
 SELECT age, sum(num_friends) // count(*) AS avg_friends FROM friends
 WHERE age IS NOT NULL AND num_friends IS NOT NULL GROUP BY age ORDER BY age"""

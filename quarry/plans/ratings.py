@@ -221,7 +221,7 @@ def ratings_by_occupation_genre(spark: SparkSession, tables_dir: str) -> DataFra
                  (F.sum("s") / F.sum("c")).alias("mean_rating")))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 RATING_HISTOGRAM_SQL = "SELECT rating, count(*) AS n FROM movie_ratings GROUP BY rating ORDER BY rating NULLS FIRST"
 
 MOVIE_POPULARITY_SQL = "SELECT movie_id, count(*) AS n FROM movie_ratings GROUP BY movie_id ORDER BY n, movie_id"

@@ -54,7 +54,7 @@ def export_spend_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_json(spark, path, TOTAL_SCHEMA)
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 TOTAL_SPENT_BY_CUSTOMER_SQL = """
 SELECT customer_id, CAST(sum(amount) AS DECIMAL(28,2)) AS total FROM customer_orders GROUP BY 1"""
 

@@ -48,7 +48,7 @@ def book_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("tf") * F.log(F.lit(float(n_books + 1)) / (F.col("df") + 1))).alias("weight")))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 _RAW_TOKENS = """
 CASE WHEN text <> '' AND rtrim(text, ' ') = '' THEN []::VARCHAR[]
      ELSE string_split(rtrim(text, ' '), ' ') END"""

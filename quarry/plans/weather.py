@@ -37,8 +37,8 @@ def max_temperature_by_station(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def precipitation_extremes_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lowest and highest PRCP per station in one pass, raw and through the temperature
-    formula (kept for comparison with the historical job that applied it)."""
+    """Lowest and highest PRCP per station in one pass, raw and also passed through the
+    temperature formula (a compatibility column for consumers of converted values)."""
     ext = _element(spark, tables_dir, "PRCP").groupBy("station_id").agg(
         F.min("reading").alias("min_raw"), F.max("reading").alias("max_raw"))
     return ext.select("station_id", "min_raw", "max_raw",
@@ -72,7 +72,7 @@ def approx_reading_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
         F.percentile_approx("reading", 0.95, accuracy).alias("p95"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 _F = "CAST((CAST({c} AS BIGINT) * 18 + 3200) / 100.0 AS DECIMAL(12,2))"
 
 MIN_TEMPERATURE_BY_STATION_SQL = f"""

@@ -107,7 +107,7 @@ def log_volume_windows(spark: SparkSession, tables_dir: str, size: str = "10 min
     return runtime.read_latest(spark, out, ["window_start", "window_end", "n", "total_latency_ms"])
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 _EVENTS_SQL = r"""
 d AS (SELECT * FROM app_logs QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY received_at) = 1),
 p AS (SELECT log_id, received_at, line,

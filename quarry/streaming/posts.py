@@ -83,7 +83,7 @@ def hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("author_id").alias("n_authors"))
 
 
-# Reference SQL (DuckDB dialect) over the raw tables registered as views by name.
+# The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 _OCC_SQL = """
 d AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY received_at) = 1),
 o AS (SELECT post_id, posted_at, author_id, tag AS hashtag
