@@ -236,3 +236,21 @@ def test_approximate_quantile_ranks(spark, mid_dir):
             lo = sum(x < est for x in v)
             hi = sum(x <= est for x in v)
             assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
+
+
+def test_positions_and_pairs_ignore_input_partitioning(spark, small_dir):
+    from quarry.operators import similarity as sim
+    from quarry.operators import splits
+
+    rows = usable_ratings(spark, small_dir).select("user_id", "movie_id", "rating", "rated_at")
+    order = ["user_id", "movie_id", "rated_at", "rating"]
+    folds = sorted(tuple(r) for r in splits.kfold(rows, order, 5).collect())
+    shuffled = sorted(tuple(r) for r in splits.kfold(rows.repartition(7), order, 5).collect())
+    assert folds == shuffled
+    held = sorted(tuple(r) for r in splits.holdout_per_user(rows, ["rated_at", "movie_id", "rating"], 1, 10).collect())
+    held_shuffled = sorted(tuple(r) for r in splits.holdout_per_user(
+        rows.repartition(5), ["rated_at", "movie_id", "rating"], 1, 10).collect())
+    assert held == held_shuffled
+    pairs = sorted(tuple(r) for r in sim.pair_sums(sim.user_item_sums(rows)).collect())
+    pairs_shuffled = sorted(tuple(r) for r in sim.pair_sums(sim.user_item_sums(rows.repartition(3))).collect())
+    assert pairs == pairs_shuffled
