@@ -104,32 +104,33 @@ def undirected_simple(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """``(id, component)``: smallest vertex id of each vertex's undirected component.
 
-    Min-label propagation with pointer jumping: each round a vertex takes the smallest
-    label among itself and its neighbours, then the label of its label.  Labels only
-    decrease and stay inside the component; the loop ends when no label changes.
+    Alternating star steps on the edge list.  The large star links every greater neighbour
+    of a vertex to the smallest vertex around it; the small star does so for the smaller
+    neighbours.  Both keep components and the number of edges at most, and after a few
+    rounds each component is one star around its smallest vertex.  Neighbours are reduced
+    by a partial minimum and re-attached by a join that adaptive execution can split, so
+    a vertex that touches half of all edges needs no task of its own.
     """
-    simple = undirected_simple(edges)
-    both = (simple.select(F.col("u").alias("a"), F.col("v").alias("b"))
-            .unionByName(simple.select(F.col("v").alias("a"), F.col("u").alias("b")))
-            .repartition("a").persist(StorageLevel.MEMORY_AND_DISK))
-    labels = _checkpoint(vertices.select("id").distinct().withColumn("label", F.col("id")))
+    ids = vertices.select("id").distinct()
+    links = _checkpoint(undirected_simple(edges))
+    seen = None
     while True:
-        offers = both.join(labels.select(F.col("id").alias("a"), F.col("label").alias("offer")), "a") \
-                     .groupBy(F.col("b").alias("id")).agg(F.min("offer").alias("offer"))
-        relaxed = (labels.join(offers, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label")))
-        jumped = (relaxed.alias("r")
-                  .join(relaxed.select(F.col("id").alias("lid"), F.col("label").alias("ll")),
-                        F.col("r.label") == F.col("lid"), "left")
-                  .select("id", F.least("label", F.coalesce("ll", "label")).alias("label")))
-        jumped = _checkpoint(jumped)
-        changed = (jumped.join(labels.select("id", F.col("label").alias("old")), "id")
-                   .filter(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if not changed:
+        both = links.select(F.explode(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))
+                            .alias("e")).select("e.u", "e.v")
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = (both.filter(F.col("v") > F.col("u")).join(least, "u")
+                 .select(F.col("m").alias("u"), "v").distinct())
+        # From here every edge points from its greater end v to its smaller end u.
+        nearest = large.groupBy("v").agg(F.min("u").alias("m"))
+        small = large.join(nearest, "v").select(
+            F.col("m").alias("u"), F.when(F.col("u") == F.col("m"), F.col("v")).otherwise(F.col("u")).alias("v"))
+        links = _checkpoint(small.distinct())
+        mark = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if mark == seen:
             break
-    both.unpersist()
-    return labels.select("id", F.col("label").alias("component"))
+        seen = mark
+    return (ids.join(links.select(F.col("v").alias("id"), F.col("u").alias("component")), "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
 
 
 def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
