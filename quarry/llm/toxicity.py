@@ -128,8 +128,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
                          (crc_fold(key) == 1).alias("calibrate")).coalesce(4).persist())
     train, rest = described.filter(~F.col("calibrate")), described.filter("calibrate")
     if train.select("label").distinct().count() == 2:
-        model.trees = GBTClassifier(featuresCol="_features", rawPredictionCol="_margin", probabilityCol="_chances",
-                                    predictionCol="_label", maxIter=12, maxDepth=3, stepSize=0.3, seed=1).fit(train)
+        trees = GBTClassifier(featuresCol="_features", predictionCol="_label", maxIter=12, maxDepth=3, stepSize=0.3, seed=1)
+        model.trees = trees.setRawPredictionCol("_margin").setProbabilityCol("_chances").fit(train)
         scored = model.trees.transform(rest).select("label", vector_to_array("_chances")[1].alias("_raw"))
         if scored.select("label").distinct().count() == 2:
             model.calibration = IsotonicRegression(featuresCol="_raw", labelCol="label", predictionCol="_score").fit(scored)
