@@ -9,8 +9,7 @@ executor never forces a replay of earlier rounds.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import shared_root
@@ -33,9 +32,9 @@ def degree_distribution(edges: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
-    """Distinct directed edges, hash-partitioned by source and kept for the loop."""
-    e = edges.select("src", "dst").distinct()
-    return e.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    """Distinct directed edges, stored for the loop.  They are not dealt out by source: each
+    round's join does that itself, so adaptive execution can split the edges of a hub."""
+    return _checkpoint(edges.select("src", "dst").distinct())
 
 
 def bfs(edges: DataFrame, sources: DataFrame, max_depth: int | None = None) -> DataFrame:
@@ -58,9 +57,9 @@ def bfs(edges: DataFrame, sources: DataFrame, max_depth: int | None = None) -> D
         if step.isEmpty():
             break
         depth += 1
-        visited = _checkpoint(visited.unionByName(step.withColumn("distance", F.lit(depth))))
+        # Every level is stored once; the visited vertices are the union of the levels.
+        visited = visited.unionByName(step.withColumn("distance", F.lit(depth)))
         frontier = step
-    e.unpersist()
     return visited
 
 
@@ -74,23 +73,21 @@ def degrees_of_separation(edges: DataFrame, source: int, target: int, max_depth:
     schema = "distance int, hits bigint"
     if source == target:
         return spark.createDataFrame([(0, 0)], schema)
-    into_target = edges.filter(F.col("dst") == target).select("src")
+    into_target = _checkpoint(edges.filter(F.col("dst") == target).select("src"))
     e = _distinct_edges(edges)
     frontier = _checkpoint(spark.createDataFrame([(source,)], "id long"))
     visited = frontier
     for depth in range(1, max_depth + 1):
         hits = frontier.join(into_target, frontier.id == into_target.src).count()
         if hits:
-            e.unpersist()
             return spark.createDataFrame([(depth, hits)], schema)
         step = (frontier.join(e, frontier.id == e.src).select(F.col("dst").alias("id")).distinct()
                 .join(visited, "id", "left_anti"))
         step = _checkpoint(step)
         if step.isEmpty():
             break
-        visited = _checkpoint(visited.unionByName(step))
+        visited = visited.unionByName(step)
         frontier = step
-    e.unpersist()
     return spark.createDataFrame([(None, 0)], schema)
 
 
@@ -139,12 +136,12 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, toler
 
     ``rank(v) = (1 - d) / V + d * (sum over u -> v of rank(u) / outdeg(u) + dangling / V)``
     over distinct directed edges without self-loops.  Power iteration until the largest
-    relative change of any rank is below ``tolerance``.
+    relative change of any rank is below ``tolerance``; an error if ``max_iterations`` rounds
+    do not reach it.
     """
     e = (edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = (e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w"))
-                .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
+    weighted = _checkpoint(e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
     ids = vertices.select("id").distinct()
     dangling_ids = ids.join(out_deg.select(F.col("src").alias("id")), "id", "left_anti") \
                       .withColumn("dangling", F.lit(True))
@@ -168,10 +165,9 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, toler
                         F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass")).first()
         ranks = new.drop("old")
         dangling_mass = stats["mass"] or 0.0
-        if stats["delta"] is not None and stats["delta"] < tolerance:
-            break
-    weighted.unpersist()
-    return ranks.select("id", "rank")
+        if stats["delta"] is None or stats["delta"] < tolerance:
+            return ranks.select("id", "rank")
+    raise RuntimeError(f"ranks still change by {stats['delta']:.1e} after {max_iterations} rounds")
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:
@@ -206,3 +202,30 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     result = (deg.select("id").join(per_vertex, "id", "left")
               .select("id", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
     return result
+
+
+def core_numbers(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    """``(id, core)``: the greatest k whose k-core holds each vertex of the simple graph.
+
+    Every vertex starts with its degree as an upper bound.  In each round it takes the
+    greatest k for which k of its neighbours have a bound of k or more.  Bounds only fall, and
+    those that no longer change are the core numbers.  Neighbours' bounds are counted by
+    value before they are ranked, so a hub has one row per distinct bound, not per edge.
+    """
+    simple = undirected_simple(edges)
+    both = _checkpoint(simple.select(F.col("u").alias("a"), F.col("v").alias("b"))
+                       .unionByName(simple.select(F.col("v").alias("a"), F.col("u").alias("b"))))
+    bounds = _checkpoint(both.groupBy(F.col("a").alias("id")).agg(F.count(F.lit(1)).alias("core")))
+    while True:
+        old = bounds.select(F.col("id").alias("a"), F.col("core").alias("old"))
+        around = (both.join(bounds.select(F.col("id").alias("b"), "core"), "b").join(old, "a")
+                  .groupBy("a", "old", F.least("core", "old").alias("core")).agg(F.count(F.lit(1)).alias("n")))
+        # Neighbours with this bound or a greater one.
+        above = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("core")))
+        new = _checkpoint(around.withColumn("k", F.least("core", above)).groupBy(F.col("a").alias("id"), "old")
+                          .agg(F.max("k").alias("core")))
+        bounds = new.select("id", "core")
+        if new.filter(F.col("core") != F.col("old")).isEmpty():
+            break
+    return (vertices.select("id").distinct().join(bounds, "id", "left")
+            .select("id", F.coalesce("core", F.lit(0)).cast("long").alias("core")))

@@ -100,26 +100,13 @@ def hashed_sides(df: DataFrame, key: str, weights: tuple[float, ...], seed: int)
     return df.withColumn("side", side.cast("int"))
 
 
-def sample_file_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each row of a Parquet-backed ``df`` independently with probability ``fraction``.
-
-    A row's identity is its file name and row index in that file (Parquet metadata), so
-    the draw needs no shuffle, repeats are drawn independently, and the same files and
-    seed give the same rows however Spark splits them into tasks.
-    """
-    cols = df.columns
-    located = df.select("*", F.col("_metadata.file_name").alias("_file"),
-                        F.col("_metadata.row_index").alias("_row"))
-    return located.filter(uniform_hash(seed, F.col("_file"), F.col("_row")) < fraction).select(*cols)
-
-
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``, repeatably, for any
     DataFrame (not only files).
 
     Identical rows are told apart by their occurrence number: rows are counted per
-    distinct value and each occurrence draws its own hash.  This costs a shuffle;
-    :func:`sample_file_rows` does not.
+    distinct value and each occurrence draws its own hash, so the draw does not depend on
+    how the rows are stored.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))

@@ -1,24 +1,23 @@
 """A keyed table of current values maintained by merging batches.
 
-The table is a folder of immutable versions ``v=<n>/attempt=<tag>``; merging a batch
-writes version ``n + 1`` from version ``n`` and the batch into a new folder, so a merge
-never overwrites or deletes anything and a failed merge leaves the previous version
-current.  The merge rule keeps, per
-(user, movie), the row with the greatest (rated_at, rating): a max over a total order
-is associative, commutative and idempotent, so batch split, batch order and reruns do
-not change the final table.
+The table is split into buckets by a hash of the user.  Merging a batch rewrites only the
+buckets that it touches, as a new version in a new folder ``v=<n>/attempt=<tag>``; a log names
+the complete versions of every bucket, so a merge that broke off leaves the table as it was.
+The merge rule keeps, per (user, movie), the row with the greatest (rated_at, rating): a max
+over a total order is associative, commutative and idempotent, so batch split, batch order
+and reruns do not change the final table.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import attempt_tag, latest_batch
+from quarry.sources.tables import attempt_tag, finished, record_finished
 
 KEY = ["user_id", "movie_id"]
 COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
+BUCKETS = 64
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -28,23 +27,32 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     return best.select(*KEY, F.col("_best.rating").alias("rating"), F.col("_best.rated_at").alias("rated_at"))
 
 
-def _latest_version(spark: SparkSession, path: str) -> int | None:
-    try:
-        versions = spark.read.parquet(path).select("v").distinct().agg(F.max("v")).first()[0]
-    except AnalysisException:
+def read_current(spark: SparkSession, path: str, only: list[int] | None = None) -> DataFrame | None:
+    """The table at ``path``, or just the buckets ``only``; None before the first merge."""
+    log = finished(spark, path)
+    if log is None:
         return None
-    return versions
-
-
-def read_current(spark: SparkSession, path: str) -> DataFrame | None:
-    """The latest version of the table at ``path``, or None before the first merge."""
-    if _latest_version(spark, path) is None:
-        return None
-    return latest_batch(spark, path, "v", COLUMNS)
-
-
-def write_version(path: str, df: DataFrame) -> None:
-    """Store ``df`` as the next version of the table at ``path``."""
-    latest = _latest_version(df.sparkSession, path)
-    target = f"{path}/v={(latest or 0) + 1}/attempt={attempt_tag()}"
-    df.select(*COLUMNS).write.mode("errorifexists").parquet(target)
+    newest = log.groupBy("bucket").agg(F.max_by("attempt", "v").alias("attempt"), F.max("v").alias("v"))
+    if only is not None:
+        newest = newest.filter(F.col("bucket").isin(only))
+    # One row per bucket, so the number of buckets bounds the broadcast.
+    return spark.read.parquet(path).join(F.broadcast(newest), ["v", "attempt", "bucket"]).select(*COLUMNS)
+
+
+def merge_batch(spark: SparkSession, path: str, batch: DataFrame, buckets: int = BUCKETS) -> list[int]:
+    """Merge ``batch`` into the table at ``path`` and return the buckets rewritten.
+
+    A table must always be merged with the same number of buckets.
+    """
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
+    touched = sorted(r[0] for r in batch.select(bucket.alias("b")).distinct().collect())
+    if not touched:
+        return []
+    log = finished(spark, path)
+    version = 1 if log is None else log.agg(F.max("v")).first()[0] + 1
+    tag = attempt_tag()
+    merged = merge_latest(read_current(spark, path, touched), batch).withColumn("bucket", bucket)
+    (merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket")
+     .parquet(f"{path}/v={version}/attempt={tag}"))
+    record_finished(spark, path, [(version, tag, b) for b in touched], "v int, attempt string, bucket int")
+    return touched

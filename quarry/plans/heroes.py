@@ -142,14 +142,18 @@ def hero_edge_triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hero_neighbor_array_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Size, distinct count, largest id and self-reference of each merged neighbour array."""
-    adj = graph_text.merged_adjacency(_lines(spark, tables_dir))
-    return adj.select(
-        "hero_id",
-        F.size("neighbors").cast("long").alias("n_neighbors"),
-        F.size(F.array_distinct("neighbors")).cast("long").alias("n_distinct"),
-        F.array_max("neighbors").alias("max_neighbor"),
-        F.array_contains("neighbors", F.col("hero_id")).alias("has_self"))
+    """Size, distinct count, largest id and self-reference of each vertex's neighbours."""
+    tokens = graph_text.adjacency_lines(_lines(spark, tables_dir)).select("hero_id", F.explode_outer("neighbors").alias("n"))
+    return tokens.groupBy("hero_id").agg(
+        F.count("n").alias("n_neighbors"), F.count_distinct("n").alias("n_distinct"), F.max("n").alias("max_neighbor"),
+        F.coalesce(F.bool_or(F.col("n") == F.col("hero_id")), F.lit(False)).alias("has_self"))
+
+
+def hero_k_core(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The greatest k for which each vertex belongs to a set whose members all have k
+    neighbours inside the set; a vertex without edges has 0."""
+    cores = graph.core_numbers(_edges(spark, tables_dir), _all_vertices(spark, tables_dir))
+    return cores.select(F.col("id").alias("hero_id"), "core")
 
 
 # The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.

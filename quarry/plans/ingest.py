@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.upsert import merge_latest, read_current, write_version
+from quarry.operators.upsert import merge_batch, read_current
 from quarry.plans._common import publish, table, usable_ratings
 from quarry.session import table_path
 from quarry.sources import loaders
@@ -71,8 +71,7 @@ def current_ratings_upsert(spark: SparkSession, tables_dir: str, batches: int =
         "user_id", "movie_id", "rating", F.timestamp_seconds("rated_at").alias("rated_at"))
     batch_of = F.pmod(F.xxhash64("user_id", "movie_id", "rated_at", "rating"), F.lit(batches))
     for b in range(batches):
-        batch = rows.filter(batch_of == b)
-        write_version(path, merge_latest(read_current(spark, path), batch))
+        merge_batch(spark, path, rows.filter(batch_of == b))
     return read_current(spark, path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,7 @@ def linear_regression_predictions(spark: SparkSession, tables_dir: str, seed: in
 
 def sample_ratings(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """Each rating row kept independently with probability ``fraction``, repeatably."""
-    return splits.sample_file_rows(table(spark, tables_dir, "movie_ratings"), fraction, seed)
+    return splits.bernoulli_sample(table(spark, tables_dir, "movie_ratings"), fraction, seed)
 
 
 def als_recommendations(spark: SparkSession, tables_dir: str, users: tuple[int, ...] = (1, 2, 3),
@@ -73,13 +74,14 @@ def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sqrt(F.avg((F.col("prediction") - F.col("rating")) ** 2)).alias("rmse"))
     n_test = test.count()
     out = result.select(F.lit(n_test).cast("long").alias("n_test"), "n_scored", "rmse")
-    return spark.createDataFrame(out.collect(), out.schema)
+    measured = spark.createDataFrame(out.collect(), out.schema)
+    split.unpersist()
+    return measured
 
 
 def _labelled_posts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Distinct labelled posts split about 80/20 by a hash of the post id."""
-    posts = (table(spark, tables_dir, "posts").dropDuplicates(["post_id"])
-             .filter(F.col("flagged").isNotNull())
+    posts = (table(spark, tables_dir, "posts").filter(F.col("flagged").isNotNull()).dropDuplicates(["post_id"])
              .withColumn("label", F.col("flagged").cast("double")))
     sided = splits.hashed_sides(posts, "post_id", (0.8, 0.2), 11)
     return sided.filter("side = 0"), sided.filter("side = 1")
@@ -124,28 +126,23 @@ def viewer_kmeans(spark: SparkSession, tables_dir: str, k: int = 5, seed: int =
     return models.kmeans_clusters(data, ["age", "n_ratings", "mean_rating"], k, seed).select("user_id", "cluster")
 
 
-def _genre_matrix(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    """Users with usable ratings by catalog genre (sorted), cells = usable rating counts."""
+def _genre_matrix(spark: SparkSession, tables_dir: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Catalog genres, and the column sums and products of users' rating counts per genre."""
     genres = catalog_genres(spark, tables_dir)
-    counts = user_genre_counts(spark, tables_dir)
-    users = usable_ratings(spark, tables_dir).select("user_id").distinct()
-    wide = counts.groupBy("user_id").pivot("genre", genres).agg(F.sum("c"))
-    matrix = users.join(wide, "user_id", "left").fillna(0, subset=genres)
-    return matrix, genres
+    return genres, *models.gram_matrix(user_genre_counts(spark, tables_dir), "user_id", "genre", "c", genres)
 
 
 def genre_profile_pca(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Leading principal components of the centred user-by-genre count matrix."""
-    matrix, genres = _genre_matrix(spark, tables_dir)
-    n, sums, gram = models.gram_matrix(matrix, genres)
-    rows = models.principal_components(n, sums, gram, k)
+    _, sums, gram = _genre_matrix(spark, tables_dir)
+    users = usable_ratings(spark, tables_dir).select("user_id").distinct().count()
+    rows = models.principal_components(users, sums, gram, k)
     return spark.createDataFrame(rows, "component int, explained_variance double, loadings array<double>")
 
 
 def genre_profile_svd(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Leading singular values of the (uncentred) user-by-genre count matrix."""
-    matrix, genres = _genre_matrix(spark, tables_dir)
-    _, _, gram = models.gram_matrix(matrix, genres)
+    genres, _, gram = _genre_matrix(spark, tables_dir)
     values = models.singular_values(gram, min(k, len(genres)))
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "idx int, singular_value double")
 

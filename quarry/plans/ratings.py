@@ -12,14 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import age_band, genre_array, title_year, usable_rating
-from quarry.operators.relational import bounded_values, cogroup, top_k
+from quarry.operators.relational import top_k
 from quarry.plans._common import table, titles, usable_ratings
 from quarry.session import table_path
 from quarry.sources import files
 
-# Largest number of distinct genre names a catalog may have for the genre grid and
-# genre-profile jobs, which turn genres into columns.
-MAX_GENRES = 1000
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,26 +114,24 @@ def ratings_by_age_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_genre_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(user_id, genre, c, s)``: usable ratings and star sums per user and genre."""
-    per_user_movie = usable_ratings(spark, tables_dir).groupBy("user_id", "movie_id").agg(
-        F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s"))
-    return (per_user_movie.join(_movie_genres(spark, tables_dir), "movie_id")
-            .groupBy("user_id", "genre").agg(F.sum("c").alias("c"), F.sum("s").alias("s")))
+    return (usable_ratings(spark, tables_dir).join(_movie_genres(spark, tables_dir), "movie_id")
+            .groupBy("user_id", "genre").agg(F.count(F.lit(1)).alias("c"), F.sum("rating").alias("s")))
 
 
 def catalog_genres(spark: SparkSession, tables_dir: str) -> list[str]:
-    """Sorted distinct genre names of the catalog (a small, checked dimension)."""
-    return bounded_values(_movie_genres(spark, tables_dir), "genre", MAX_GENRES)
+    """Sorted distinct genre names of the catalog."""
+    return sorted(r["genre"] for r in _movie_genres(spark, tables_dir).select("genre").distinct().collect())
 
 
 def user_genre_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every viewer against every catalog genre with usable rating counts, zeros filled.
 
-    The grid is made by exploding the (checked, small) genre list on each viewer row,
-    so no cross join is planned; counts are joined on (user, genre).
+    Spark computes the genre list once as a scalar subquery and unfolds it on each viewer
+    row, so no join makes the grid; counts are joined on (user, genre).
     """
-    genres = catalog_genres(spark, tables_dir)
-    grid = table(spark, tables_dir, "viewers").select(
-        "user_id", F.explode(F.array(*[F.lit(g) for g in genres]).cast("array<string>")).alias("genre"))
+    genres = _movie_genres(spark, tables_dir).agg(F.collect_set("genre").alias("genres")).scalar()
+    grid = (table(spark, tables_dir, "viewers").select("user_id", genres.alias("genres"))
+            .select("user_id", F.explode("genres").alias("genre")))
     counts = user_genre_counts(spark, tables_dir).select("user_id", "genre", F.col("c").alias("n"))
     return (grid.join(counts, ["user_id", "genre"], "left")
             .select("user_id", "genre", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
@@ -165,16 +160,30 @@ def movies_only_in_occupation(spark: SparkSession, tables_dir: str, occupation_a
 
 
 def movie_rating_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per movie id of either table: its catalog titles and its sorted rating values."""
-    ratings = table(spark, tables_dir, "movie_ratings").filter(F.col("rating").isNotNull())
-    grouped = cogroup(table(spark, tables_dir, "movies"), ratings, "movie_id",
-                      "title", "rating", "titles", "ratings")
-    # Ids with only null ratings still belong to the ratings side.
-    ids = table(spark, tables_dir, "movie_ratings").select("movie_id").distinct()
-    missing = ids.join(grouped, "movie_id", "left_anti").select(
-        "movie_id", F.array().cast("array<string>").alias("titles"),
-        F.array().cast("array<int>").alias("ratings"))
-    return grouped.unionByName(missing).select("movie_id", "titles", F.sort_array("ratings").alias("ratings"))
+    """Per movie id of either table: its catalog titles and its sorted rating values.
+
+    Ratings are counted per star value first, so a movie with many ratings moves a few rows;
+    its array is unfolded from the counts.
+    """
+    counts = table(spark, tables_dir, "movie_ratings").groupBy("movie_id", "rating").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    values = F.when(F.col("rating").isNull(), F.array().cast("array<int>")).otherwise(F.array_repeat("rating", F.col("n")))
+    ratings = counts.groupBy("movie_id").agg(F.sort_array(F.flatten(F.collect_list(values))).alias("ratings"))
+    titles_of = table(spark, tables_dir, "movies").groupBy("movie_id").agg(F.collect_list("title").alias("titles"))
+    return titles_of.join(ratings, "movie_id", "full").select(
+        "movie_id", F.coalesce("titles", F.array().cast("array<string>")).alias("titles"),
+        F.coalesce("ratings", F.array().cast("array<int>")).alias("ratings"))
+
+
+def viewer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users by the month of their first rating, and how many rate again in later months."""
+    month = F.trunc(F.timestamp_seconds("rated_at"), "month")
+    active = table(spark, tables_dir, "movie_ratings").select("user_id", month.alias("month")).distinct()
+    first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int")
+    n = (active.join(first, "user_id").groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("n_active")))
+    sizes = first.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return n.join(sizes, "cohort_month").select("cohort_month", "months_since", "cohort_size", "n_active",
+                                                (F.col("n_active") / F.col("cohort_size")).alias("share"))
 
 
 def movie_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

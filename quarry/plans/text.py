@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import normalized_tokens, space_tokens
-from quarry.plans._common import table
+from quarry.plans._common import publish, table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +48,20 @@ def book_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("tf") * F.log(F.lit(float(n_books + 1)) / (F.col("df") + 1))).alias("weight")))
 
 
+def book_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every term, the books and lines that contain it; written as the index table.
+
+    Terms are runs of ASCII letters, digits and underscores in lower case.  Occurrences are
+    counted per line first, so a frequent term moves one row per line.
+    """
+    terms = F.split(F.lower(F.translate("text", "\u0130\u212a", "  ")), "[^a-z0-9_]+")
+    per_line = (_lines(spark, tables_dir).select("book_id", "line_no", F.explode(terms).alias("term")).filter("term <> ''")
+                .groupBy("term", "book_id", "line_no").agg(F.count(F.lit(1)).alias("n")))
+    index = per_line.groupBy("term", "book_id").agg(
+        F.sum("n").alias("n"), F.array_sort(F.collect_list("line_no")).alias("line_nos"))
+    return publish(spark, tables_dir, "book_search_index", index)
+
+
 # The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
 _RAW_TOKENS = """
 CASE WHEN text <> '' AND rtrim(text, ' ') = '' THEN []::VARCHAR[]

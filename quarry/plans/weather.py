@@ -6,7 +6,7 @@ reach the Parquet scan, so only the needed element's row groups are decoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import fahrenheit
@@ -52,6 +52,36 @@ def precipitation_total_by_station(spark: SparkSession, tables_dir: str) -> Data
         F.sum("reading").alias("total_raw"), F.countDistinct("obs_date").alias("n_days"))
 
 
+def _real_date() -> Column:
+    """``obs_date`` as a date; null unless it is a real day written as YYYYMMDD."""
+    return F.when(F.col("obs_date").rlike("^[0-9]{8}$"), F.try_to_date("obs_date", "yyyyMMdd"))
+
+
+def weather_station_daily_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest TMAX minus lowest TMIN of every station and day that has both."""
+    days = (_present(spark, tables_dir).filter(F.col("element").isin("TMAX", "TMIN"))
+            .select("station_id", _real_date().alias("obs_date"), "element", "reading").filter(F.col("obs_date").isNotNull()))
+    ends = days.groupBy("station_id", "obs_date").agg(
+        F.max(F.when(F.col("element") == "TMAX", F.col("reading"))).alias("max_reading"),
+        F.min(F.when(F.col("element") == "TMIN", F.col("reading"))).alias("min_reading"))
+    return ends.dropna().withColumn("daily_range", F.col("max_reading").cast("long") - F.col("min_reading"))
+
+
+def temperature_outliers(spark: SparkSession, tables_dir: str, least: float = 3.5) -> DataFrame:
+    """Readings far from the median of their station, element and calendar month, measured in
+    median absolute deviations; repeated rows count once."""
+    group = ["station_id", "element", "_month"]
+    rows = (_present(spark, tables_dir).filter(F.col("element").isin("TMAX", "TMIN", "TAVG"))
+            .select("station_id", _real_date().alias("obs_date"), "element", "reading").filter(F.col("obs_date").isNotNull())
+            .distinct().withColumn("_month", F.month("obs_date")))
+    centred = rows.join(rows.groupBy(*group).agg(F.median("reading").alias("median")), group)
+    away = F.abs(F.col("reading") - F.col("median"))
+    scored = centred.join(centred.groupBy(*group).agg(F.median(away).alias("mad")), group).filter("mad > 0")
+    score = F.lit(0.6745) * (F.col("reading") - F.col("median")) / F.col("mad")
+    return (scored.select("station_id", "obs_date", "element", "reading", "median", score.alias("score"))
+            .filter(F.abs("score") > least))
+
+
 def weather_element_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, min, max, mean and sample variance of readings per element."""
     return _present(spark, tables_dir).groupBy("element").agg(

@@ -27,6 +27,11 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Streams keep the ids of all rows seen; this store holds them on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Checkpoints of finished iterations are removed once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -74,7 +79,7 @@ def shared_root(spark: SparkSession) -> str:
 
 # Version of the on-disk layout of written tables; a new layout gets a new folder so it
 # never mixes with files written in an older one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 
 def output_root(spark: SparkSession, tables_dir: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import strip_white
 
-_INTEGER_LINE = r"^-?\d+(\s+-?\d+)*$"
+_INTEGER = r"^-?\d+$"
 
 
 def adjacency_lines(lines: DataFrame) -> DataFrame:
@@ -21,9 +21,9 @@ def adjacency_lines(lines: DataFrame) -> DataFrame:
     non-integer token is dropped.  ``neighbors`` keeps repeats and self-references.
     """
     trimmed = strip_white(F.col("line"))
-    tokens = F.transform(F.split(trimmed, r"\s+", -1), lambda t: t.try_cast("long"))
-    parsed = (lines.filter(trimmed.rlike(_INTEGER_LINE))
-              .select("line_no", tokens.alias("tokens"))
+    # Tokens are checked one by one: a pattern over the whole line would recurse with its length.
+    tokens = F.transform(F.split(trimmed, r"\s+", -1), lambda t: F.when(t.rlike(_INTEGER), t.try_cast("long")))
+    parsed = (lines.select("line_no", tokens.alias("tokens"))
               .filter(F.forall("tokens", lambda t: t.isNotNull())))
     return parsed.select(
         "line_no",

@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,14 +31,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def fresh_path(path: str) -> str:
-    """A new folder under ``path`` for one write: ``<path>/run=<UTC time>-<random>``.
+    """A new folder under ``path`` for one write: ``<path>/<UTC time>-<random>``.
 
-    Writes never replace or delete earlier output; each run adds its own folder and
-    readers take the latest one.
+    Writes never replace or delete earlier output.  A reader gets one run's folder, so
+    rows of different runs never mix.
     """
     now = time.time_ns()
     stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 10**9)) + f"{now % 10**9:09d}"
-    return f"{path.rstrip('/')}/run={stamp}-{uuid.uuid4().hex[:12]}"
+    return f"{path.rstrip('/')}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
 def attempt_tag() -> str:
@@ -45,11 +46,25 @@ def attempt_tag() -> str:
     return "a" + uuid.uuid4().hex[:16]
 
 
+def record_finished(spark: SparkSession, path: str, rows: list[tuple], schema: str) -> None:
+    """Note that writes under ``path`` are complete.  Readers trust only what is noted, so a
+    write that broke off is never read."""
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}_finished")
+
+
+def finished(spark: SparkSession, path: str) -> DataFrame | None:
+    """What :func:`record_finished` noted for ``path``; None before the first write."""
+    try:
+        return spark.read.parquet(f"{path.rstrip('/')}_finished")
+    except AnalysisException:
+        return None
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a new run of the table at ``path`` and return it read back.
+    """Write ``df`` as the newest run of the table at ``path`` and return it read back.
 
-    Rerunning a job over the same input writes a new run with the same rows.  Returning
-    the read-back run cuts the lineage, so later stages start from the stored files.
+    Returning the read-back run cuts the lineage, so later stages start from the stored
+    files.  :func:`latest_table` reads the newest complete run.
     """
     target = fresh_path(path)
     writer = df.write.mode("errorifexists")
@@ -57,26 +72,27 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
     spark = df.sparkSession
+    record_finished(spark, path, [(target,)], "run string")
     if not partition_by:
         return spark.read.schema(df.schema).parquet(target)
     return spark.read.parquet(target).select(*df.columns)
 
 
-def latest_batch(spark: SparkSession, path: str, key: str, columns: list[str]) -> DataFrame:
-    """Rows of the greatest ``key`` partition under ``path`` (one attempt of it).
+def latest_table(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of the newest complete run of the table at ``path``."""
+    runs = finished(spark, path)
+    if runs is None:
+        raise FileNotFoundError(f"no finished run of {path}")
+    return spark.read.parquet(runs.agg(F.max("run")).first()[0])
 
-    Folders are ``<key>=<n>/attempt=<tag>``; attempts of one key hold the same rows, so
-    the smallest tag is taken.
-    """
-    stored = spark.read.parquet(path)
-    latest = stored.agg(F.max(key)).first()[0]
-    one = stored.filter(F.col(key) == latest)
-    attempt = one.agg(F.min("attempt")).first()[0]
-    return one.filter(F.col("attempt") == attempt).select(*columns)
+
+def latest_batch(spark: SparkSession, path: str, key: str, columns: list[str]) -> DataFrame:
+    """Rows of the greatest ``key`` under ``path``, from one complete attempt."""
+    last = finished(spark, path).orderBy(F.desc(key), "attempt").first()
+    return spark.read.parquet(f"{path}/{key}={last[key]}/attempt={last['attempt']}").select(*columns)
 
 
 def all_batches(spark: SparkSession, path: str, key: str, columns: list[str]) -> DataFrame:
-    """Rows of every ``key`` partition under ``path``, one attempt per key."""
-    stored = spark.read.parquet(path)
-    firsts = stored.groupBy(key).agg(F.min("attempt").alias("attempt"))
-    return stored.join(firsts, [key, "attempt"]).select(*columns)
+    """Rows of every ``key`` under ``path``, from one complete attempt each."""
+    firsts = finished(spark, path).groupBy(key).agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(path).join(firsts, [key, "attempt"]).select(*columns)

@@ -24,7 +24,9 @@ def parse_events(logs: DataFrame) -> DataFrame:
     with_fields = logs.withColumn("_e", parsed)
     time_ok = F.col("_e.time").rlike(_INSTANT)
     event_time = F.when(time_ok, F.col("_e.time").try_cast("timestamp"))
-    valid: Column = (trimmed.startswith("{") & trimmed.endswith("}")
+    # Inside brackets, one object is an array of one; text after it makes the array invalid.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("line"), F.lit("]"))) == 1
+    valid: Column = (trimmed.startswith("{") & trimmed.endswith("}") & alone
                      & event_time.isNotNull() & F.col("_e.action").isNotNull())
     return with_fields.select(
         "log_id", "received_at", "line",

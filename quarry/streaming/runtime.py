@@ -14,12 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import output_root
-from quarry.sources import all_batches, attempt_tag, latest_batch, schemas
-
-# How long after a row's arrival a redelivered copy may still come; dedupe state for
-# an id is dropped once the arrival-time watermark passes this delay.
-REDELIVERY_DELAY = "1 hour"
-
+from quarry.sources import all_batches, attempt_tag, latest_batch, record_finished, schemas
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,18 +32,18 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     return reader.parquet(location)
 
 
-def drop_redelivered(stream: DataFrame, key: str, arrival: str = "received_at",
-                     delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Keep the first row per ``key``; copies arriving within ``delay`` are dropped.
+def drop_redelivered(stream: DataFrame, key: str) -> DataFrame:
+    """Keep the first row per ``key``, however late it or a copy of it arrives.
 
-    State is keyed by id and bounded by the arrival-time watermark, not kept forever.
+    The ids seen stay in the checkpointed state for good: with a time limit, a stream that
+    resumes after a stop would drop rows older than the newest one it has seen.
     """
-    return stream.withWatermark(arrival, delay).dropDuplicatesWithinWatermark([key])
+    return stream.dropDuplicates([key])
 
 
 # Version of the stream plans; bump it when a job's plan changes incompatibly, so the
 # job starts from fresh state instead of resuming from a checkpoint of another plan.
-STATE_VERSION = 3
+STATE_VERSION = 4
 
 
 def job_paths(spark: SparkSession, tables_dir: str, job: str) -> tuple[str, str]:
@@ -80,7 +75,9 @@ def replace_each_batch(stream: DataFrame, path: str, checkpoint: str, output_mod
     and :func:`read_latest` returns the result of the last batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={attempt_tag()}")
+        tag = attempt_tag()
+        batch.write.mode("errorifexists").parquet(f"{path}/batch={batch_id}/attempt={tag}")
+        record_finished(batch.sparkSession, path, [(batch_id, tag)], "batch long, attempt string")
 
     run_available(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
 
@@ -98,6 +95,7 @@ def write_batches(stream: DataFrame, outputs: dict[str, tuple[str, object]], che
         tag = attempt_tag()
         for path, transform in outputs.values():
             transform(batch).write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={tag}")
+            record_finished(batch.sparkSession, path, [(batch_id, tag)], "batch_id long, attempt string")
         batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(write), checkpoint)
