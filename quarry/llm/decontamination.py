@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.rows import Remember
+from quarry.session import shared_root
 
 WINDOW = 5
 #: Bits of the bitmap (2 MB), whatever the size of the benchmark.
@@ -143,6 +144,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     A text of fewer than ``size`` words is one window and is found only in a document that
     consists of it.  Null and wordless texts have no windows.  Repeated rows give one pair.
     """
+    shared_root(docs.sparkSession)
     items = (benchmark.select(F.col(item).alias("_item"), F.col(text).alias("_text")))
     asked = template_windows(items, "_item", "_text", size).checkpoint()
     total = asked.groupBy("_item").agg(F.count_distinct("place").alias("n_windows"))
@@ -150,7 +152,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
                                window_bitmap(asked))
     met = (offered.select("_doc", "hash", F.col("slots").alias("_to"))
            .join(asked.select("_item", "place", "hash", F.col("slots").alias("_from")), "hash")
-           .filter(F.size("_to") == F.size("_from")))
+           .filter(F.size("_to") == F.size("_from")).checkpoint())
     found = (met.groupBy("_doc", "_item").agg(
                 F.count_distinct("place").alias("n_found"),
                 F.flatten(F.collect_set(F.arrays_zip("_from", "_to"))).alias("_swaps"))
