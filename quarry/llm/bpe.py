@@ -13,8 +13,9 @@ import json
 import re
 from array import array
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, pairwise
 
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,6 +24,7 @@ from quarry.llm.token_counts import byte_letters
 
 #: The vocabulary's own rule for finding words, for ASCII; blanks between them are dropped.
 _WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+_LATIN_WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 
 
 class BpeCodec:
@@ -35,8 +37,9 @@ class BpeCodec:
         model = spec["model"]
         ids, self.end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
-        self.merges = {(ids[a], ids[b]): (rank, ids[a.removesuffix(self.end) + b])
-                       for rank, (a, b) in enumerate(pairs)}
+        # A pair of ids is one number (both are below 2**16), and so is an entry of the queue.
+        self.ranks = {ids[a] << 16 | ids[b]: rank for rank, (a, b) in enumerate(pairs)}
+        self.joined = [ids[a.removesuffix(self.end) + b] for a, b in pairs]
         letters = byte_letters()
         self.bytes = {letter: b for b, letter in letters.items()}
         self.inner = [ids[letters[b]] for b in range(256)]
@@ -48,31 +51,36 @@ class BpeCodec:
 
     def word(self, word: bytes) -> list[int]:
         """Token ids of one word."""
-        merges, size = self.merges, len(word)
-        symbols = [self.inner[b] for b in word]
-        symbols[-1] = self.last[word[-1]]
+        rank_of, size = self.ranks.get, len(word)
+        symbols = [*map(self.inner.__getitem__, word[:-1]), self.last[word[-1]]]
+        queue = [rank << 32 | i for i, (a, b) in enumerate(pairwise(symbols)) if (rank := rank_of(a << 16 | b)) is not None]
+        if not queue:
+            return symbols
         after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        queue = [(m[0], i, m[1]) for i in range(size - 1) if (m := merges.get((symbols[i], symbols[i + 1])))]
         heapify(queue)
         while queue:
-            rank, i, joined = heappop(queue)
+            entry = heappop(queue)
+            rank, i = entry >> 32, entry & 0xFFFFFFFF
             j = after[i]
-            if symbols[i] is None or j >= size or (m := merges.get((symbols[i], symbols[j]))) is None or m[0] != rank:
-                continue
-            symbols[i], symbols[j] = joined, None
+            if j >= size or symbols[i] < 0 or rank_of(symbols[i] << 16 | symbols[j]) != rank:
+                continue  # stale
+            joined = symbols[i] = self.joined[rank]
+            symbols[j] = -1
             k = after[i] = after[j]
             if k < size:
                 before[k] = i
-                if m := merges.get((joined, symbols[k])):
-                    heappush(queue, (m[0], i, m[1]))
+                if (rank := rank_of(joined << 16 | symbols[k])) is not None:
+                    heappush(queue, rank << 32 | i)
             h = before[i]
-            if h >= 0 and (m := merges.get((symbols[h], joined))):
-                heappush(queue, (m[0], h, m[1]))
-        return [s for s in symbols if s is not None]
+            if h >= 0 and (rank := rank_of(symbols[h] << 16 | joined)) is not None:
+                heappush(queue, rank << 32 | h)
+        return [s for s in symbols if s >= 0]
 
     def _piece(self, piece: str) -> tuple[int, ...]:
         if piece.isascii():
             words = [w.encode() for w in _WORDS.findall(piece.lower())]
+        elif max(piece) < "\u0250":  # Latin letters, on which all Unicode tables agree
+            words = [w.encode() for w in _LATIN_WORDS.findall(piece.lower())]
         else:
             plain = self.tables.normalizer.normalize_str(piece)
             words = [bytes(map(self.bytes.__getitem__, w)) for w, _ in self.tables.pre_tokenizer.pre_tokenize_str(plain)]
