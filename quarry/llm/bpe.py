@@ -13,7 +13,7 @@ import json
 import re
 from array import array
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import regex
 from pyspark.sql import DataFrame
@@ -22,6 +22,8 @@ from tokenizers import Tokenizer
 from quarry.llm.rows import Remember, map_texts, tokenizer_path
 from quarry.llm.token_counts import byte_letters
 
+#: Pieces and words that one Python worker remembers (about 200 bytes each).
+PIECES, WORDS = 300_000, 600_000
 #: The vocabulary's own rule for finding words, for ASCII; blanks between them are dropped.
 _WORDS = re.compile(r"'(?:[stmd]|re|ve|ll)|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
 _LATIN_WORDS = regex.compile(r"'(?:[stmd]|re|ve|ll)|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -47,7 +49,8 @@ class BpeCodec:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.split = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.strings = {i: s for s, i in ids.items()} | {i: s for s, i in self.special.items()}
-        self.pieces = Remember(self._piece)
+        self.pieces = Remember(self._piece, PIECES)
+        self.words = Remember(lambda word: array("I", self.word(word)).tobytes(), WORDS)
 
     def word(self, word: bytes) -> list[int]:
         """Token ids of one word."""
@@ -76,7 +79,8 @@ class BpeCodec:
                 heappush(queue, rank << 32 | h)
         return [s for s in symbols if s >= 0]
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
+    def _piece(self, piece: str) -> bytes:
+        """Ids of a blank-delimited piece, as the bytes of an array."""
         if piece.isascii():
             words = [w.encode() for w in _WORDS.findall(piece.lower())]
         elif max(piece) < "\u0250":  # Latin letters, on which all Unicode tables agree
@@ -84,7 +88,7 @@ class BpeCodec:
         else:
             plain = self.tables.normalizer.normalize_str(piece)
             words = [bytes(map(self.bytes.__getitem__, w)) for w, _ in self.tables.pre_tokenizer.pre_tokenize_str(plain)]
-        return tuple(chain.from_iterable(map(self.word, words)))
+        return b"".join(map(self.words.__getitem__, words))
 
     def encode(self, text: str) -> array:
         """Token ids of a whole text; special strings inside it become their own ids."""
@@ -93,7 +97,7 @@ class BpeCodec:
             if i % 2:
                 ids.append(self.special[part])
             else:
-                ids.extend(chain.from_iterable(map(self.pieces.__getitem__, part.split(" "))))
+                ids.frombytes(b"".join(map(self.pieces.__getitem__, part.split(" "))))
         return ids
 
     def decode(self, ids: array) -> str:
