@@ -45,9 +45,13 @@ def pattern_spans(text: str) -> list[Span]:
 
 def candidate_spans(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
     """Credential-like strings that do not touch a span already found."""
+    taken, at, reach = sorted(taken), 0, 0
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
-        if _DIGIT.search(match[0]) and _LETTER.search(match[0]) and all(end <= a or start >= b for a, b, _ in taken):
+        while at < len(taken) and taken[at][0] < end:
+            reach = max(reach, taken[at][1])
+            at += 1
+        if reach <= start and _DIGIT.search(match[0]) and _LETTER.search(match[0]):
             yield start, end
 
 
