@@ -32,6 +32,8 @@ _DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 #: Distinct strings of each kind that an automaton is learned from at most; they are those
 #: with the smallest hashes, so the choice does not depend on the order of the rows.
 SAMPLE = 1000
+#: Strings that an automaton needs at least; fewer would be learned by heart, not as a format.
+ENOUGH = 20
 
 Span = tuple[int, int, str]
 
@@ -141,11 +143,11 @@ class Grammars:
 
     def __init__(self, examples: dict[str, list[str]]):
         ordinary = [classes(s) for s in examples.get("", [])]
-        self.ordinary = FormatAutomaton(ordinary) if ordinary else None
+        self.ordinary = FormatAutomaton(ordinary) if len(ordinary) >= ENOUGH else None
         self.kinds = []
         for kind in KINDS[:3]:
             strings = sorted(map(classes, examples.get(kind, [])))
-            if len(strings) >= 20:
+            if len(strings) >= ENOUGH:
                 automaton = FormatAutomaton(strings)
                 scores = sorted(map(automaton.likelihood, strings))
                 self.kinds.append((automaton, scores[len(scores) // 50]))
