@@ -144,4 +144,5 @@ def keep_one_of_each(docs: DataFrame, shingle: int = 4, bits: int = 4, key: str
     groups = near_duplicates(docs, shingle, bits, key, text)
     copies = groups.filter(F.col(key) != F.col("component_id")).select(key).distinct()
     nameless = F.when(F.col(key).isNull(), F.xxhash64(text))
-    return docs.join(copies, key, "left_anti").withColumn("_text", nameless).dropDuplicates([key, "_text"]).select(docs.columns)
+    kept = docs.join(copies, key, "left_anti").select(key, nameless.alias("_nameless"), F.struct(*docs.columns).alias("_row"))
+    return kept.dropDuplicates([key, "_nameless"]).select("_row.*")

@@ -134,6 +134,15 @@ def test_fingerprint_groups_equal_brute_force(spark):
     assert {r.doc_id for r in simhash.keep_one_of_each(documents(spark, texts)).collect()} == set(groups.values())
 
 
+def test_one_document_of_each_group_keeps_all_its_columns(spark):
+    docs = documents(spark, [prose(1), prose(1), prose(2), None]).withColumn("_text", F.lit("own")).withColumn("_row", F.lit(1))
+    docs = docs.unionByName(docs.filter("doc_id = 2")).unionByName(docs.filter("doc_id = 2").withColumn("doc_id", F.lit(None).cast("long")))
+    kept = simhash.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0, r._text, r._row) for r in kept.collect()) == [
+        (False, 0, "own", 1), (False, 2, "own", 1), (False, 3, "own", 1), (True, 0, "own", 1)]
+
+
 def test_bk_trees_connect_what_brute_force_connects():
     draw = np.random.default_rng(3)
     centres = draw.integers(0, 2**63, 5, np.uint64)
