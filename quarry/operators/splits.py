@@ -100,6 +100,18 @@ def hashed_sides(df: DataFrame, key: str, weights: tuple[float, ...], seed: int)
     return df.withColumn("side", side.cast("int"))
 
 
+def numbered_copies(df: DataFrame, name: str = "_occ") -> DataFrame:
+    """``df`` plus ``name``, which numbers equal rows from 1, however the rows are stored."""
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_m"))
+    return counted.select(*df.columns, F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))).alias(name))
+
+
+def random_folds(df: DataFrame, k: int, seed: int) -> DataFrame:
+    """``df`` plus ``fold`` in 1..k, drawn for each row by a hash; equal rows draw anew."""
+    drawn = uniform_hash(seed, F.struct(*df.columns), F.col("_occ"))
+    return numbered_copies(df).select(*df.columns, (F.floor(drawn * k) + 1).cast("int").alias("fold"))
+
+
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each row independently with probability ``fraction``, repeatably, for any
     DataFrame (not only files).
@@ -108,8 +120,5 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     distinct value and each occurrence draws its own hash, so the draw does not depend on
     how the rows are stored.
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    occ = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_m").cast("int"))).alias("_occ"))
-    u = uniform_hash(seed, F.struct(*cols), F.col("_occ"))
-    return occ.filter(u < fraction).select(*cols)
+    u = uniform_hash(seed, F.struct(*df.columns), F.col("_occ"))
+    return numbered_copies(df).filter(u < fraction).select(*df.columns)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from quarry.operators import models, splits
 from quarry.plans._common import table, titles, usable_ratings
 from quarry.plans.ratings import catalog_genres, user_genre_counts
+from quarry.session import table_path
+from quarry.sources import fresh_path
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
 HOLDOUT_ORDER = ["rated_at", "movie_id", "rating"]
@@ -79,6 +81,35 @@ def als_holdout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measured
 
 
+def als_cross_validation(spark: SparkSession, tables_dir: str, regularizations: tuple[float, ...] = (0.01, 0.1, 0.3),
+                         folds: int = 5, seed: int = 7) -> DataFrame:
+    """Error of the recommender for each regularization, over all rounds of a cross-validation.
+
+    Every usable rating is tested once, by a model trained on the other folds, if those hold
+    its user and movie.  The regularization with the least error is ``chosen``, and a model
+    trained with it on all rows is saved in a new folder under ``als_model``.
+    """
+    rows = splits.random_folds(usable_ratings(spark, tables_dir).select(*RATING_COLUMNS), folds, seed).persist()
+    error = F.col("prediction") - F.col("rating")
+    measured = []
+    for reg in sorted(regularizations):
+        n, total = 0, 0.0
+        for fold in range(1, folds + 1):
+            model, _ = models.fit_als(rows.filter(F.col("fold") != fold), reg=reg)
+            test = rows.filter(F.col("fold") == fold).select(F.col("user_id").cast("int").alias("user"),
+                                                             F.col("movie_id").cast("int").alias("item"), "rating")
+            scored = model.transform(test).agg(F.count(F.lit(1)), F.sum(error * error)).first()
+            n, total = n + scored[0], total + (scored[1] or 0.0)
+        measured.append((float(reg), n, (total / n) ** 0.5 if n else None))
+    best = min(measured, key=lambda m: (m[2] is None, m[2], m[0]))[0] if measured[0][1] else None
+    if best is not None:
+        final, _ = models.fit_als(rows, reg=best)
+        final.save(fresh_path(table_path(spark, tables_dir, "als_model")))
+    rows.unpersist()
+    return spark.createDataFrame([(*m, m[0] == best) for m in measured],
+                                 "regularization double, n_scored long, rmse double, chosen boolean")
+
+
 def _labelled_posts(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Distinct labelled posts split about 80/20 by a hash of the post id."""
     posts = (table(spark, tables_dir, "posts").filter(F.col("flagged").isNotNull()).dropDuplicates(["post_id"])

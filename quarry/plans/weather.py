@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions import fahrenheit
 from quarry.plans._common import table
+from quarry.session import shared_root
+from quarry.sources import files, fresh_path, record_finished
+from quarry.sources.schemas import BY_NAME
 
 MISSING = -9999
 
@@ -67,6 +70,29 @@ def weather_station_daily_range(spark: SparkSession, tables_dir: str) -> DataFra
     return ends.dropna().withColumn("daily_range", F.col("max_reading").cast("long") - F.col("min_reading"))
 
 
+def station_temperature_report(spark: SparkSession, readings_path: str, report_path: str) -> DataFrame:
+    """Lowest and highest temperature of every station as readable lines, from text files.
+
+    ``readings_path`` holds headerless comma-separated readings with the columns of
+    ``weather_obs``; fields may be quoted.  The lines are written as text, sorted by station
+    with the minimum first, into a new folder under ``report_path``, which from then on is the
+    report's newest run.  Returns ``(station_id, element, line)`` in the same order.
+    """
+    rows = files.read_delimited(spark, readings_path, BY_NAME["weather_obs"], quoted=True)
+    known = rows.filter((F.col("reading") != MISSING) & F.col("element").isin("TMIN", "TMAX") & F.col("station_id").isNotNull())
+    low = F.col("element") == "TMIN"
+    ends = known.groupBy("station_id", "element").agg(F.min("reading").alias("least"), F.max("reading").alias("most"))
+    degrees = fahrenheit(F.when(low, F.col("least")).otherwise(F.col("most"))).cast("string")
+    says = F.when(low, " minimum temperature: ").otherwise(" has maximum temperature:  ")
+    shared_root(spark)
+    report = (ends.select("station_id", "element", F.concat("station_id", says, degrees, F.lit(" F")).alias("line"))
+              .checkpoint().orderBy("station_id", F.desc("element")))
+    target = fresh_path(report_path)
+    report.select("line").write.mode("errorifexists").text(target)
+    record_finished(spark, report_path, [(target,)], "run string")
+    return report
+
+
 def temperature_outliers(spark: SparkSession, tables_dir: str, least: float = 3.5) -> DataFrame:
     """Readings far from the median of their station, element and calendar month, measured in
     median absolute deviations; repeated rows count once."""

@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.session import output_root
 from quarry.sources import all_batches, attempt_tag, latest_batch, record_finished, schemas
@@ -60,12 +61,27 @@ def run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def append_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
-    """Append the stream to Parquet files at ``path`` through the exactly-once file sink."""
+def run(writer, checkpoint: str, every: str | None = None) -> StreamingQuery | None:
+    """Process what is available and stop, or keep running if ``every`` names an interval.
+
+    With ``every`` (such as ``"1 second"``) the running query is returned; it takes in new
+    files at that interval until it is stopped.  Both ways resume from ``checkpoint``.
+    """
+    if every is None:
+        return run_available(writer, checkpoint)
+    return writer.option("checkpointLocation", checkpoint).trigger(processingTime=every).start()
+
+
+def append_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
+                 every: str | None = None) -> StreamingQuery | None:
+    """Append the stream to Parquet files at ``path`` through the exactly-once file sink.
+
+    ``every`` keeps the stream running; see :func:`run`.
+    """
     writer = stream.writeStream.format("parquet").option("path", path).outputMode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    run_available(writer, checkpoint)
+    return run(writer, checkpoint, every)
 
 
 def replace_each_batch(stream: DataFrame, path: str, checkpoint: str, output_mode: str = "complete") -> None:
@@ -82,13 +98,15 @@ def replace_each_batch(stream: DataFrame, path: str, checkpoint: str, output_mod
     run_available(stream.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint)
 
 
-def write_batches(stream: DataFrame, outputs: dict[str, tuple[str, object]], checkpoint: str) -> None:
+def write_batches(stream: DataFrame, outputs: dict[str, tuple[str, object]], checkpoint: str,
+                  every: str | None = None) -> StreamingQuery | None:
     """Split every micro-batch into several outputs, each written under
     ``batch_id=<id>/attempt=<tag>``.
 
     ``outputs`` maps a name to ``(path, transform)`` where ``transform`` turns the batch
     into that output.  A replayed batch writes another attempt with the same rows and
-    :func:`read_batches` keeps one attempt per batch, so nothing is overwritten.
+    :func:`read_batches` keeps one attempt per batch, so nothing is overwritten.  ``every``
+    keeps the stream running; see :func:`run`.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -98,7 +116,7 @@ def write_batches(stream: DataFrame, outputs: dict[str, tuple[str, object]], che
             record_finished(batch.sparkSession, path, [(batch_id, tag)], "batch_id long, attempt string")
         batch.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+    return run(stream.writeStream.foreachBatch(write), checkpoint, every)
 
 
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
