@@ -35,14 +35,15 @@ SAMPLE = 1000
 #: Strings that an automaton needs at least; fewer would be learned by heart, not as a format.
 ENOUGH = 20
 
-Span = tuple[int, int, str]
+#: (start, end, kind, start of the secret itself).  An assignment's span begins at its name.
+Span = tuple[int, int, str, int]
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """(start, end, kind) of the credentials that the patterns find; end is exclusive."""
-    found = [(*m.span(2), "assign") for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
-    found += [(*m.span(), "access") for m in _ACCESS.finditer(text)] if "AKIA" in text else []
-    return found + [(*m.span(), "hex") for m in _HEX.finditer(text)]
+    """The matches of the patterns; ends are exclusive."""
+    found = [(*m.span(), "assign", m.start(2)) for m in _ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 6]
+    found += [(*m.span(), "access", m.start()) for m in _ACCESS.finditer(text)] if "AKIA" in text else []
+    return found + [(*m.span(), "hex", m.start()) for m in _HEX.finditer(text)]
 
 
 def candidate_spans(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
@@ -168,7 +169,7 @@ def learn_grammars(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
     def start() -> Callable[[str], tuple]:
         def work(value: str) -> tuple:
             spans = pattern_spans(value)
-            found = {(kind, value[a:b]) for a, b, kind in spans}
+            found = {(kind, value[secret:end]) for _, end, kind, secret in spans}
             found |= {("", value[a:b]) for a, b in candidate_spans(value, spans)}
             return ([f"{kind}:{string}" for kind, string in found if len(string) <= 512],)
 
@@ -195,19 +196,20 @@ def _found_strings(docs: DataFrame, start, text: str) -> DataFrame:
 def listed(spans: list[Span]) -> str:
     """``kind:start:end`` of all spans by start, then kind, comma-joined."""
     order = sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
-    return ",".join(f"{kind}:{start}:{end}" for start, end, kind in order)
+    return ",".join(f"{kind}:{start}:{end}" for start, end, kind, _ in order)
 
 
 def all_spans(text: str, grammars: Grammars) -> tuple[list[Span], list[Span]]:
     """Spans that the patterns find, and those that only the grammars add."""
     base = pattern_spans(text)
-    return base, [(a, b, "learned") for a, b in candidate_spans(text, base) if grammars.is_secret(text[a:b])]
+    return base, [(a, b, "learned", a) for a, b in candidate_spans(text, base) if grammars.is_secret(text[a:b])]
 
 
 def find_secrets(docs: DataFrame, grammars: Grammars | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, n_assign, n_access, n_hex, base_sha256, spans, n_learned)`` for every row.
 
-    Positions are code points, ends exclusive; an assignment's span is the assigned value.
+    Positions are code points, ends exclusive; an assignment's span is the whole match, from
+    the name to the end of the value.
     ``base_sha256`` digests the spans of the patterns alone.  A null text counts as empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(grammars or learn_grammars(docs, text))
@@ -215,7 +217,7 @@ def find_secrets(docs: DataFrame, grammars: Grammars | None = None, key: str = "
     def start() -> Callable[[str], tuple]:
         def work(value: str) -> tuple:
             base, more = all_spans(value, shared.value)
-            kinds = [kind for _, _, kind in base]
+            kinds = [kind for _, _, kind, _ in base]
             return (*map(kinds.count, KINDS[:3]), hashlib.sha256(listed(base).encode()).hexdigest(), listed(base + more), len(more))
 
         return work
@@ -225,9 +227,10 @@ def find_secrets(docs: DataFrame, grammars: Grammars | None = None, key: str = "
 
 
 def redact(text: str, spans: list[Span], mark: str = "[secret]") -> str:
-    """The text with each span, or run of overlapping spans, replaced by ``mark``."""
+    """The text with each secret, or run of overlapping secrets, replaced by ``mark``; the name
+    that a secret is assigned to stays."""
     out, at = [], 0
-    for start, end, _ in sorted(spans):
+    for start, end in sorted((secret, end) for _, end, _, secret in spans):
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)

@@ -86,11 +86,12 @@ def test_secrets_by_pattern_and_by_grammar(spark):
     texts = [f"{prose(i, 9)} {key()} end" for i in range(60)]
     texts += ["api_key = 'abc.def1' and token=abc, Secret: xyz123", "ASIA" + key()[4:] + " here", "", None]
     found = {r.doc_id: r for r in secrets.find_secrets(documents(spark, texts)).collect()}
-    assert found[60].spans == "assign:11:19,assign:44:50" and found[60].n_assign == 2
+    assert found[60].spans == "assign:0:19,assign:36:50" and found[60].n_assign == 2
     assert found[60].base_sha256 == hashlib.sha256(found[60].spans.encode()).hexdigest()
     assert found[61].spans == "learned:0:20" and found[61].base_sha256 == hashlib.sha256(b"").hexdigest()
     assert all(found[i].n_access == 1 and found[i].n_learned == 0 for i in range(60))
     redacted = {r.doc_id: r for r in secrets.redact_secrets(documents(spark, texts)).collect()}
+    assert redacted[60].text == "api_key = '[secret]' and token=abc, Secret: [secret]"
     assert redacted[61].text == "[secret] here" and redacted[61].n_chars == 13 and redacted[63].text is None
 
 
