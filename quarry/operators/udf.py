@@ -24,14 +24,15 @@ def map_rows(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema:
     return df.mapInPandas(run, schema)
 
 
-def flat_map_rows(df: DataFrame, fn: Callable[[pd.Series], list[tuple]], schema: T.StructType | str) -> DataFrame:
-    """Emit zero or more output rows per input row: ``fn(row) -> list of tuples``."""
+def flat_map_rows(df: DataFrame, fn: Callable[[tuple], list[tuple]], schema: T.StructType | str) -> DataFrame:
+    """Emit zero or more output rows per input row: ``fn(row) -> list of tuples``, where
+    ``row`` is a named tuple of the columns."""
     out_schema = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
     names = [f.name for f in out_schema.fields]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [out for _, row in batch.iterrows() for out in fn(row)]
+            rows = [out for row in batch.itertuples(index=False, name="Row") for out in fn(row)]
             yield pd.DataFrame(rows, columns=names)
 
     return df.mapInPandas(run, out_schema)

@@ -1,6 +1,7 @@
 """Reading the raw Parquet tables and writing derived tables.
 
-Every raw table is one Parquet dataset ``<tables_dir>/<name>.parquet``.  Reads use the
+Every raw table is one Parquet dataset ``<tables_dir>/<name>.parquet``, or headerless
+comma-separated text at ``<tables_dir>/<name>.csv`` where there is none.  Reads use the
 explicit schema of ``quarry.sources.schemas`` so a drifting file fails loudly instead of
 being re-inferred, and Catalyst prunes columns and pushes filters into the scan.
 """
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources import schemas
+from quarry.sources.delimited import read_delimited
 
 
 def table_location(tables_dir: str, name: str) -> str:
@@ -23,11 +25,15 @@ def table_location(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The raw table ``name`` with its declared schema (all columns nullable)."""
-    reader = spark.read
     schema = schemas.BY_NAME.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_location(tables_dir, name))
+    if schema is None:
+        return spark.read.parquet(table_location(tables_dir, name))
+    try:
+        return spark.read.schema(schema).parquet(table_location(tables_dir, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_delimited(spark, f"{tables_dir.rstrip('/')}/{name}.csv", schema, quoted=True)
 
 
 def fresh_path(path: str) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from oracle import duck_rows, same_rows, spark_rows
 from quarry.operators.splits import random_folds
-from quarry.plans import models, weather
+from quarry.plans import models, people, weather
 from quarry.session import table_path
 from quarry.sources import read_table, schemas
 from quarry.streaming import moderation, sessions
@@ -85,6 +85,17 @@ def test_temperature_report_keeps_station_names(spark):
     assert [r[0] for r in spark.read.option("lineSep", " F\n").text(newest).collect()] == [line[:-2] for _, _, line in found]
 
 
+def test_jobs_read_text_where_there_is_no_parquet(spark, small_dir):
+    folder = tempfile.mkdtemp(prefix="quarry-text-")
+    for name in ("friends", "posts"):
+        (read_table(spark, small_dir, name).write.option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+         .csv(f"{folder}/{name}.csv"))
+        stored, text = read_table(spark, small_dir, name), read_table(spark, folder, name)
+        assert text.schema == stored.schema and text.exceptAll(stored).isEmpty() and stored.exceptAll(text).isEmpty()
+    assert spark_rows(people.friends_by_age(spark, folder)) == spark_rows(people.friends_by_age(spark, small_dir))
+
+
 def test_moderation_scores_each_post_once_across_restarts(spark):
     def post(i, text, flagged):
         return (i, T0, T0, i % 3, "en", text, flagged)
