@@ -47,8 +47,8 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidate_spans(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
-    """Credential-like strings that do not touch a span already found."""
-    taken, at, reach = sorted(taken), 0, 0
+    """Credential-like strings that do not touch a secret already found."""
+    taken, at, reach = sorted((secret, end) for _, end, _, secret in taken), 0, 0
     for match in _CANDIDATE.finditer(text):
         start, end = match.span()
         while at < len(taken) and taken[at][0] < end:
