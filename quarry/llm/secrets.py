@@ -3,8 +3,11 @@
 Patterns name three kinds of credentials.  What they find serves as labelled examples: each
 kind's strings form a prefix tree over character classes, whose statistically compatible
 states are merged into a probabilistic automaton.  Any other credential-like string is scored
-by these automata and by one learned from ordinary long tokens.  It counts as a secret if it
-is as likely as the labelled strings of a kind and likelier than as an ordinary token.
+by these automata and by those of ordinary tokens.  It counts as a secret if it is as likely
+as the labelled strings of a kind and likelier than as an ordinary token.
+
+Ordinary tokens are never credential-like themselves, so a format of unknown credentials is
+not taken for an ordinary one however often it occurs.
 """
 
 from __future__ import annotations
@@ -29,6 +32,13 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Other strings that may be credentials: 16 characters or more with a letter and a digit.
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 _DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
+#: Ordinary tokens, by what they are made of: words alone or numbers alone, of 16 characters
+#: or more, and names of 8 to 15 characters in which numbers follow words or separators.
+ORDINARY = ("words", "names")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{8,}")
+_WORD = "(?:[A-Z]?[a-z]+(?:[A-Z][a-z]+)*|[A-Z]{1,15}(?![A-Za-z]))"
+_WORDS = re.compile(f"[/_-]*(?:{_WORD}(?:[/_-]+{_WORD})*|[0-9]+(?:[/_-]+[0-9]+)*)[/_-]*")
+_NAME = re.compile(f"[/_-]*(?:{_WORD}[0-9]*|[0-9]+)(?:[/_-]+(?:{_WORD}[0-9]*|[0-9]+))*[/_-]*")
 #: Distinct strings of each kind that an automaton is learned from at most; they are those
 #: with the smallest hashes, so the choice does not depend on the order of the rows.
 SAMPLE = 1000
@@ -58,6 +68,16 @@ def candidate_spans(text: str, taken: list[Span]) -> Iterator[tuple[int, int]]:
             yield start, end
 
 
+def ordinary_tokens(text: str) -> Iterator[tuple[str, str]]:
+    """(sort, token) of the ordinary tokens; :func:`candidate_spans` gives none of them."""
+    for token in _TOKEN.findall(text):
+        if len(token) >= 16:
+            if not (_DIGIT.search(token) and _LETTER.search(token)) and _WORDS.fullmatch(token):
+                yield "words", token
+        elif _DIGIT.search(token) and _LETTER.search(token) and _NAME.fullmatch(token):
+            yield "names", token
+
+
 def classes(string: str) -> str:
     """The string over an alphabet of character classes: hexadecimal and other lower-case
     letters, upper-case letters, digits; other characters stand for themselves."""
@@ -143,8 +163,8 @@ class Grammars:
     """Automata of all labelled kinds, with what their own examples score at least."""
 
     def __init__(self, examples: dict[str, list[str]]):
-        ordinary = [classes(s) for s in examples.get("", [])]
-        self.ordinary = FormatAutomaton(ordinary) if len(ordinary) >= ENOUGH else None
+        ordinary = [sorted(map(classes, examples.get(sort, []))) for sort in ORDINARY]
+        self.ordinary = [FormatAutomaton(strings) for strings in ordinary if len(strings) >= ENOUGH]
         self.kinds = []
         for kind in KINDS[:3]:
             strings = sorted(map(classes, examples.get(kind, [])))
@@ -155,22 +175,22 @@ class Grammars:
 
     def is_secret(self, string: str) -> bool:
         form = classes(string)
-        usual = self.ordinary.likelihood(form) if self.ordinary else -math.inf
+        usual = max((a.likelihood(form) for a in self.ordinary), default=-math.inf)
         return any((score := a.likelihood(form)) >= least and score > usual for a, least in self.kinds)
 
 
 def learn_grammars(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Grammars:
     """Automata from the credentials that the patterns find in all of ``docs``.
 
-    At most ``sample`` distinct strings of each kind, and as many other long tokens, reach
-    the driver.
+    At most ``sample`` distinct strings of each kind, and as many ordinary tokens of each
+    sort, reach the driver.
     """
 
     def start() -> Callable[[str], tuple]:
         def work(value: str) -> tuple:
             spans = pattern_spans(value)
             found = {(kind, value[secret:end]) for _, end, kind, secret in spans}
-            found |= {("", value[a:b]) for a, b in candidate_spans(value, spans)}
+            found.update(ordinary_tokens(value))
             return ([f"{kind}:{string}" for kind, string in found if len(string) <= 512],)
 
         return work

@@ -95,6 +95,20 @@ def test_secrets_by_pattern_and_by_grammar(spark):
     assert redacted[61].text == "[secret] here" and redacted[61].n_chars == 13 and redacted[63].text is None
 
 
+def test_unknown_credentials_are_found_however_many_there_are(spark):
+    # All keys are random strings made up for this test.
+    draw = random.Random(4)
+    upper, mixed = "ABCDEFGHJKLMNPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    key = lambda start, letters, n: start + "".join(draw.choices(letters, k=n - 1)) + draw.choice("234567")
+    texts = [f"see {key('AKIA', upper, 16)} and token={key('ghp_', mixed, 36)} there" for _ in range(200)]
+    texts += [f"see {key('ASIA', upper, 16)} there" for _ in range(400)] + [f"see {key('ghp_', mixed, 36)} there" for _ in range(400)]
+    names = ["see /chapter-12/section-3/page-7 there", "see holiday-pictures-2024-05 there"]
+    texts += names + [f"see page-{i}-of-{i + 3} and /photos/{i} or internationalisation{'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(100)]
+    found = {r.doc_id: r.n_learned for r in secrets.find_secrets(documents(spark, texts)).collect()}
+    assert sum(found[i] for i in range(200, 600)) >= 0.95 * 400 and sum(found[i] for i in range(600, 1000)) >= 0.95 * 400
+    assert not any(found[i] for i in range(1000, len(texts)))
+
+
 def test_addresses(spark):
     cases = {"http://a.NET/x": ("a.net", "/x", "net/", "block"), "http://example.net/en/?q": ("example.net", "/en/", "example.net/en/", "allow"),
              "http://www.example.com/de/1#t": ("www.example.com", "/de/1", "example.com/de/", "block"), "http://notnet": ("notnet", "", None, "allow"),
