@@ -1,8 +1,9 @@
 """Finding benchmark items in documents, also with exchanged numbers, names and units.
 
-Texts are read as templates: numbers, names (capitalised words inside a sentence) and units
-after a number become typed placeholders.  Windows of five words are hashed in this form and
-in plain lower case, so an item is also found where only capitals differ.  An item counts as
+Texts are read as templates: numbers, names (capitalised words) and units after a number
+become typed placeholders.  A capitalised word that begins a sentence may be a name or not,
+so its windows are read both ways.  Windows of five words are hashed in these forms and in
+plain lower case, so an item is also found where only capitals differ.  An item counts as
 found when a document holds at least 80 % of its windows and what stands in the placeholders
 was exchanged consistently: one value of the item always became the same value.
 
@@ -18,6 +19,7 @@ from struct import pack
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,33 +61,55 @@ class Templates:
     def __init__(self, size: int = WINDOW):
         self.size, self.words = size, Remember(_word)
 
-    def windows(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-        """(words, plain window hashes, template window hashes, placeholder marks by word)."""
+    def windows(self, text: str) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray, np.ndarray | None]]]:
+        """The words, and (places, window hashes, placeholder marks by window) of each form.
+
+        The plain form comes first and has no marks; the others hold only windows with
+        placeholders.
+        """
         words = text.split()
         table = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint64).reshape(-1, 3)
         real = np.flatnonzero((table[:, 2] & 16) == 0)
         after_end = np.concatenate([[True], (table[:-1, 2] & 2) > 0])[real]
         plain, typed, flags = table[real].T
-        number = (flags & 4) > 0
-        name = ((flags & 1) > 0) & ~after_end
+        number, capital = (flags & 4) > 0, (flags & 1) > 0
+        name, opening = capital & ~after_end, capital & after_end
         unit = ((flags & 8) > 0) & np.concatenate([[False], number[:-1]])[:len(real)]
         typed = np.where(name, np.uint64(_NAME), np.where(unit, np.uint64(_UNIT), typed))
-        return [words[i] for i in real] if (name | number | unit).any() else [], \
-            self._roll(plain), self._roll(typed), name | number | unit
+        slot, size = name | number | unit, min(self.size, len(real))
+        rolled = self._roll(plain)
+        forms = [(np.arange(len(rolled)), rolled, None)]
+        if not (slot | opening).any():
+            return [], forms
+        marks = sliding_window_view(slot, size)
+        at = np.flatnonzero(marks.any(axis=1))
+        forms.append((at, self._roll(typed)[at], marks[at]))
+        openings = sliding_window_view(opening & ~slot, size)
+        at = np.flatnonzero(openings.any(axis=1))
+        hashes, marks, openings = sliding_window_view(typed, size)[at], marks[at], openings[at]
+        rank = np.where(openings, openings.cumsum(axis=1) - 1, size)
+        count = openings.sum(axis=1)
+        for chosen in range(1, 1 << int(count.max(initial=0))):  # which of a window's openings are names
+            some = np.flatnonzero(count >= chosen.bit_length())
+            named = (chosen >> rank[some]) & 1 > 0
+            forms.append((at[some], self._roll(np.where(named, np.uint64(_NAME), hashes[some]).T), marks[some] | named))
+        return [words[i] for i in real], forms
 
     def _roll(self, hashes: np.ndarray) -> np.ndarray:
+        """One hash per window, from the hashes of a text's words or of the windows' columns."""
         size = min(self.size, len(hashes))
         if not size:
             return np.empty(0, np.uint64)
-        rolled = np.full(len(hashes) - size + 1, size, np.uint64)
-        for i in range(size):
-            rolled = (rolled ^ hashes[i:len(hashes) - size + 1 + i]) * _STEP
+        columns = hashes if hashes.ndim == 2 else [hashes[i:len(hashes) - size + 1 + i] for i in range(size)]
+        rolled = np.full(len(columns[0]), size, np.uint64)
+        for column in columns:
+            rolled = (rolled ^ column) * _STEP
             rolled ^= rolled >> np.uint64(29)
         return rolled
 
 
 def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW, bitmap: bytes | None = None) -> DataFrame:
-    """``(key, place, hash, slots)``: the distinct windows of each text in both forms.
+    """``(key, place, hash, slots)``: the distinct windows of each text in every form.
 
     ``place`` is the window's first position and ``slots`` what its placeholders hold, in
     lower case (none in the plain form).  With a ``bitmap`` only windows it marks are kept.
@@ -99,22 +123,19 @@ def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW,
         for batch in batches:
             owner, places, hashes, slots = [], [], [], []
             for row, value in enumerate(batch.column(1)):
-                words, plain, typed, slot = templates.windows(value.as_py() or "")
-                for rolled, filled in ((plain, None), (typed, slot)):
-                    if filled is not None and not filled.any():
-                        continue  # without placeholders both forms are the same
-                    at = np.arange(len(rolled))
+                words, forms = templates.windows(value.as_py() or "")
+                for at, rolled, filled in forms:
+                    kept = np.arange(len(rolled))
                     if marks is not None:
                         bit = rolled % np.uint64(BITS)
-                        at = at[(marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0]
-                    kept, first = np.unique(rolled[at], return_index=True)
-                    at = at[first]
-                    owner += [row] * len(at)
-                    places += at.tolist()
-                    hashes.append(kept.view(np.int64))
-                    slots += [[] if filled is None else
-                              [words[j].strip(".,;:!?\"'()").lower() for j in range(i, min(i + size, len(words))) if filled[j]]
-                              for i in at.tolist()]
+                        kept = np.flatnonzero((marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
+                    kept = kept[np.unique(rolled[kept], return_index=True)[1]]
+                    owner += [row] * len(kept)
+                    places += at[kept].tolist()
+                    hashes.append(rolled[kept].view(np.int64))
+                    slots += [[]] * len(kept) if filled is None else [
+                        [words[i + j].strip(".,;:!?\"'()").lower() for j in np.flatnonzero(held).tolist()]
+                        for i, held in zip(at[kept].tolist(), filled[kept])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(places, pa.int32()),
                  pa.array(np.concatenate([*hashes, np.empty(0, np.int64)])), pa.array(slots, pa.list_(pa.string()))],

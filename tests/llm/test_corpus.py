@@ -212,6 +212,14 @@ def test_leaks_with_exchanged_slots(spark):
     assert decontamination.find_leaks(documents(spark, texts), bench.filter("false")).count() == 0
 
 
+def test_leaks_with_exchanged_names_that_begin_sentences(spark):
+    item = "Tom has 5 apples and buys 3 more at the shop. Tom gives 2 of them to a friend. How many apples does Tom have now?"
+    texts = [item.replace("Tom", "Ben"), "Well, " + item.replace("Tom", "Ben"), item.replace("Tom", "Ben", 1).replace("Tom", "Eva", 1)]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: r.containment for r in decontamination.find_leaks(documents(spark, texts), bench).collect()}
+    assert found[0] == found[1] == 1 and 2 not in found
+
+
 def test_shards(spark):
     docs = documents(spark, [str(i) for i in range(4000)])
     rows = shard_tree.deal_into_shards(docs.repartition(7)).collect()
