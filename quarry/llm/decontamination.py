@@ -5,7 +5,8 @@ become typed placeholders.  A capitalised word that begins a sentence may be a n
 so its windows are read both ways.  Windows of five words are hashed in these forms and in
 plain lower case, so an item is also found where only capitals differ.  An item counts as
 found when a document holds at least 80 % of its windows and what stands in the placeholders
-was exchanged consistently: one value of the item always became the same value.
+was exchanged consistently: one value of the item always became the same value.  Where a
+document offers several fillings of a window, those that lie as in a copy of the item count.
 
 A bitmap of fixed size, built by Spark from the benchmark's windows, travels to the tasks and
 drops most windows of the documents early; the others are compared exactly by a hash join.
@@ -108,9 +109,12 @@ class Templates:
         return rolled
 
 
-def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW, bitmap: bytes | None = None) -> DataFrame:
-    """``(key, place, hash, slots)``: the distinct windows of each text in every form.
+def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW, bitmap: bytes | None = None,
+                     repeats: bool = False) -> DataFrame:
+    """``(key, place, hash, slots, first)``: the windows of each text in every form.
 
+    Plain windows are listed once, and templates at the places of these; with ``repeats``,
+    templates are listed at all their places.  ``first`` marks one window of each hash.
     ``place`` is the window's first position and ``slots`` what its placeholders hold, in
     lower case (none in the plain form).  With a ``bitmap`` only windows it marks are kept.
     """
@@ -121,7 +125,7 @@ def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW,
         templates = Templates(size)
         marks = shared.value and np.frombuffer(shared.value, np.uint8)
         for batch in batches:
-            owner, places, hashes, slots = [], [], [], []
+            owner, places, hashes, slots, firsts = [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
                 words, forms = templates.windows(value.as_py() or "")
                 for at, rolled, filled in forms:
@@ -129,7 +133,13 @@ def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW,
                     if marks is not None:
                         bit = rolled % np.uint64(BITS)
                         kept = np.flatnonzero((marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
-                    kept = kept[np.unique(rolled[kept], return_index=True)[1]]
+                    first = np.zeros(len(rolled), bool)
+                    first[kept[np.unique(rolled[kept], return_index=True)[1]]] = True
+                    if filled is None:
+                        kept = listed = np.flatnonzero(first)
+                    elif not repeats:
+                        kept = kept[np.isin(at[kept], listed)]
+                    firsts.append(first[kept])
                     owner += [row] * len(kept)
                     places += at[kept].tolist()
                     hashes.append(rolled[kept].view(np.int64))
@@ -138,11 +148,12 @@ def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW,
                         for i, held in zip(at[kept].tolist(), filled[kept])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(places, pa.int32()),
-                 pa.array(np.concatenate([*hashes, np.empty(0, np.int64)])), pa.array(slots, pa.list_(pa.string()))],
-                names=[key, "place", "hash", "slots"])
+                 pa.array(np.concatenate([*hashes, np.empty(0, np.int64)])), pa.array(slots, pa.list_(pa.string())),
+                 pa.array(np.concatenate([*firsts, np.empty(0, bool)]))],
+                names=[key, "place", "hash", "slots", "first"])
 
     kind = rows.schema[0].dataType.simpleString()
-    return rows.mapInArrow(run, f"`{key}` {kind}, place int, hash long, slots array<string>")
+    return rows.mapInArrow(run, f"`{key}` {kind}, place int, hash long, slots array<string>, first boolean")
 
 
 def window_bitmap(windows: DataFrame) -> bytes:
@@ -157,6 +168,40 @@ def window_bitmap(windows: DataFrame) -> bytes:
     return bytes(whole)
 
 
+def steadiest_exchange(place: np.ndarray, at: np.ndarray, source: pa.ListArray, target: pa.ListArray) -> float:
+    """Share of an item's placeholders whose value became what it mostly became.
+
+    Row by row, the item's window at ``place`` with values ``source`` equals the document's
+    window ``at`` with values ``target``.  A copy shifts all places alike, so for every shift
+    each place takes its nearest match; the best shift counts.  Equal fillings count once.
+    """
+    sizes, shift = source.value_lengths().to_numpy(), at - place
+    ids = pa.concat_arrays([source.flatten(), target.flatten()]).dictionary_encode()
+    old, new = ids.indices.to_numpy().astype(np.int64).reshape(2, -1)
+    swaps = np.full((len(place), sizes.max()), -1, np.int64)
+    swaps[np.arange(swaps.shape[1]) < sizes[:, None]] = old * len(ids.dictionary) + new
+    order = np.lexsort((-sizes, shift, place))  # of equal matches, the one with most placeholders
+    place, shift, swaps = place[order], shift[order], swaps[order]
+    once = (np.diff(place, prepend=-1) != 0) | (np.diff(shift, prepend=shift[0]) != 0)
+    place, shift, swaps = place[once], shift[once], swaps[once]
+    start = np.flatnonzero(np.diff(place, prepend=-1))
+    last, low = np.append(start[1:], len(place)) - 1, shift.min()
+    span = shift.max() - low + 1
+    line = np.repeat(np.arange(len(start)), last - start + 1) * span + shift - low
+    shifts, often = np.unique(shift, return_counts=True)
+    best = 0.0
+    for one in shifts[np.argsort(-often, kind="stable")]:
+        right = np.searchsorted(line, np.arange(len(start)) * span + one - low)
+        left, right = np.maximum(right - 1, start), np.minimum(right, last)
+        taken = np.unique(swaps[np.where(abs(shift[left] - one) < abs(shift[right] - one), left, right)], axis=0)
+        kinds, count = np.unique(taken[taken >= 0], return_counts=True)
+        values = np.flatnonzero(np.diff(kinds // len(ids.dictionary), prepend=-1))
+        best = max(best, np.maximum.reduceat(count, values).sum() / count.sum())
+        if best == 1:
+            break
+    return float(best)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8, consistency: float = 0.8, size: int = WINDOW,
                key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """``(key, item, n_found, n_windows, containment, slot_consistency)`` of every document
@@ -170,24 +215,31 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     asked = template_windows(items, "_item", "_text", size).checkpoint()
     total = asked.groupBy("_item").agg(F.count_distinct("place").alias("n_windows"))
     offered = template_windows(docs.select(F.col(key).alias("_doc"), F.col(text).alias("_text")), "_doc", "_text", size,
-                               window_bitmap(asked))
-    met = (offered.select("_doc", "hash", F.col("slots").alias("_to"))
-           .join(asked.select("_item", "place", "hash", F.col("slots").alias("_from")), "hash")
-           .filter(F.size("_to") == F.size("_from")).checkpoint())
-    found = (met.groupBy("_doc", "_item").agg(
-                F.count_distinct("place").alias("n_found"),
-                F.flatten(F.collect_set(F.arrays_zip("_from", "_to"))).alias("_swaps"))
+                               window_bitmap(asked), repeats=True).withColumnRenamed("place", "_at").checkpoint()
+    asked = asked.select("_item", "place", F.col("hash").alias("_hash"), F.col("slots").alias("_from"))
+    same = (F.col("hash") == F.col("_hash")) & (F.size("slots") == F.size("_from"))
+    found = (offered.filter("first").join(asked, same)
+             .groupBy("_doc", "_item").agg(F.count_distinct("place").alias("n_found"))
              .join(total, "_item").withColumn("containment", F.col("n_found") / F.col("n_windows"))
-             .filter(F.col("containment") >= containment))
-    swaps = (found.select("_doc", "_item", F.explode("_swaps").alias("s"))
-             .groupBy("_doc", "_item", "s._from", "s._to").count()
-             .groupBy("_doc", "_item", "_from").agg(F.max("count").alias("most"), F.sum("count").alias("all"))
-             .groupBy("_doc", "_item").agg((F.sum("most") / F.sum("all")).alias("slot_consistency")))
-    same = F.col("f._doc").eqNullSafe(F.col("s._doc")) & F.col("f._item").eqNullSafe(F.col("s._item"))
-    return (found.drop("_swaps").alias("f").join(swaps.alias("s"), same, "left")
+             .filter(F.col("containment") >= containment).checkpoint())
+    # Fillings are compared only for pairs that are left.
+    pairs = found.select(F.col("_doc").alias("_of"), "_item")
+    fillings = (pairs.join(asked.filter(F.size("_from") > 0), "_item")
+                .join(offered, same & F.col("_of").eqNullSafe(F.col("_doc")))
+                .select("_of", F.col("_item").alias("_what"), "place", "_at", "_from", "slots"))
+
+    def compare(keys: tuple, group: pa.Table) -> pa.Table:
+        place, at = (group[c].to_numpy().astype(np.int64) for c in ("place", "_at"))
+        source, target = (group[c].combine_chunks() for c in ("_from", "slots"))
+        return group.select(["_of", "_what"]).slice(0, 1).append_column(
+            "slot_consistency", pa.array([steadiest_exchange(place, at, source, target)]))
+
+    kinds = ", ".join(f"{c} {fillings.schema[c].dataType.simpleString()}" for c in ("_of", "_what"))
+    steady = fillings.groupBy("_of", "_what").applyInArrow(compare, f"{kinds}, slot_consistency double")
+    return (found.join(steady, F.col("_doc").eqNullSafe(F.col("_of")) & (F.col("_item") == F.col("_what")), "left")
             .withColumn("slot_consistency", F.coalesce("slot_consistency", F.lit(1.0)))
             .filter(F.col("slot_consistency") >= consistency)
-            .select(F.col("f._doc").alias(key), F.col("f._item").alias(item), "n_found", "n_windows", "containment",
+            .select(F.col("_doc").alias(key), F.col("_item").alias(item), "n_found", "n_windows", "containment",
                     "slot_consistency"))
 
 

@@ -220,6 +220,14 @@ def test_leaks_with_exchanged_names_that_begin_sentences(spark):
     assert found[0] == found[1] == 1 and 2 not in found
 
 
+def test_leaks_of_items_that_repeat_a_sentence_pattern(spark):
+    room = "Room {} costs {} dollars a night. Room {} costs {} dollars a night. Room {} costs {} dollars a night. What do they cost together?"
+    texts = [room.format(21, 44, 27, 61, 29, 83), room.format(21, 44, 27, 61, 29, 83) + " " + room.format(31, 34, 37, 31, 39, 33)]
+    bench = spark.createDataFrame([(7, room.format(12, 40, 15, 55, 18, 70))], "item_id long, text string")
+    found = {r.doc_id: (r.containment, r.slot_consistency) for r in decontamination.find_leaks(documents(spark, texts), bench).collect()}
+    assert found == {0: (1, 1), 1: (1, 1)}
+
+
 def test_shards(spark):
     docs = documents(spark, [str(i) for i in range(4000)])
     rows = shard_tree.deal_into_shards(docs.repartition(7)).collect()
