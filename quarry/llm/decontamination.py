@@ -7,6 +7,7 @@ plain lower case, so an item is also found where only capitals differ.  An item
 found when a document holds at least 80 % of its windows and what stands in the placeholders
 was exchanged consistently: one value of the item always became the same value.  Where a
 document offers several fillings of a window, those that lie as in a copy of the item count.
+A document whose plain windows alone suffice holds the item whatever else it fills in.
 
 A bitmap of fixed size, built by Spark from the benchmark's windows, travels to the tasks and
 drops most windows of the documents early; the others are compared exactly by a hash join.
@@ -219,11 +220,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, containment: float = 0.8,
     asked = asked.select("_item", "place", F.col("hash").alias("_hash"), F.col("slots").alias("_from"))
     same = (F.col("hash") == F.col("_hash")) & (F.size("slots") == F.size("_from"))
     found = (offered.filter("first").join(asked, same)
-             .groupBy("_doc", "_item").agg(F.count_distinct("place").alias("n_found"))
+             .groupBy("_doc", "_item", "place").agg(F.max(F.size("_from") == 0).alias("_plain"))
+             .groupBy("_doc", "_item").agg(F.count("place").alias("n_found"), F.count_if("_plain").alias("_n_plain"))
              .join(total, "_item").withColumn("containment", F.col("n_found") / F.col("n_windows"))
              .filter(F.col("containment") >= containment).checkpoint())
-    # Fillings are compared only for pairs that are left.
-    pairs = found.select(F.col("_doc").alias("_of"), "_item")
+    pairs = found.filter(F.col("_n_plain") / F.col("n_windows") < containment).select(F.col("_doc").alias("_of"), "_item")
     fillings = (pairs.join(asked.filter(F.size("_from") > 0), "_item")
                 .join(offered, same & F.col("_of").eqNullSafe(F.col("_doc")))
                 .select("_of", F.col("_item").alias("_what"), "place", "_at", "_from", "slots"))

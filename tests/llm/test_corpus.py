@@ -228,6 +228,15 @@ def test_leaks_of_items_that_repeat_a_sentence_pattern(spark):
     assert found == {0: (1, 1), 1: (1, 1)}
 
 
+def test_leaks_of_whole_items_after_variants_of_their_sentences(spark):
+    item = "Ann buys 14 pens and 23 books. She gives 14 pens and 23 books to Bob. What do 14 pens and 23 books cost?"
+    variant = "Ann buys 15 pens and 24 books."
+    texts = [variant + " " + item, variant + " " + item.replace("14", "17").replace("23", "29").replace("Bob", "Eva")]
+    bench = spark.createDataFrame([(7, item)], "item_id long, text string")
+    found = {r.doc_id: r.slot_consistency for r in decontamination.find_leaks(documents(spark, texts), bench).collect()}
+    assert found == {0: 1, 1: 1}
+
+
 def test_shards(spark):
     docs = documents(spark, [str(i) for i in range(4000)])
     rows = shard_tree.deal_into_shards(docs.repartition(7)).collect()
