@@ -155,15 +155,20 @@ class SmallWorld:
         return row[order], node[order]
 
     def audit(self, least: float, recall: float, sample: int = 256) -> float:
-        """Widen the beam until ``recall`` of the links of disturbed members is found."""
+        """Widen the beam until disturbed members find ``recall`` of their links on average.
+
+        Each member counts alike, so a large group does not hide the missed links of small ones.
+        """
         draw = np.random.default_rng(len(self.vectors))
         some = self.vectors[draw.permutation(len(self.vectors))[:sample]]
         noise = unit(draw.normal(size=some.shape))
         near = min(1.0, least + 0.01)
         asked = unit(near * some + math.sqrt(1 - near * near) * noise).astype(np.float32)
-        true = int((asked @ self.vectors.T >= least).sum())
+        true = (asked @ self.vectors.T >= least).sum(axis=1)
+        linked = true > 0
         while True:
-            share = len(self.within(asked, least)[0]) / true if true else 1.0
+            found = np.bincount(self.within(asked, least)[0], minlength=len(asked))
+            share = float((found[linked] / true[linked]).mean()) if linked.any() else 1.0
             if share >= recall or self.width >= len(self.vectors):
                 return share
             self.width *= 2

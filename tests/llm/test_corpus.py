@@ -186,6 +186,21 @@ def test_vector_groups_against_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(900, 905))
 
 
+def test_audit_weighs_small_groups_like_large_ones():
+    draw = np.random.default_rng(6)
+    group = draw.normal(size=32) + draw.normal(size=(300, 32)) * 0.01
+    graph = vectors.SmallWorld(vectors.unit(np.concatenate([group, draw.normal(size=(600, 32))])).astype(np.float32))
+    search = graph.within
+
+    def narrow(queries, least, width=None):  # a beam under 128 misses all links outside the large group
+        row, node = search(queries, least, width)
+        kept = (node < 300) | (graph.width >= 128)
+        return row[kept], node[kept]
+
+    graph.within = narrow
+    assert graph.audit(0.95, 0.98) >= 0.98 and graph.width >= 128
+
+
 def test_held_out_languages(spark):
     letters = {"aa": "etaoinshr", "bb": "zkwyjupqx"}
     texts = [prose(i, 40, letters["aa" if i % 2 else "bb"]) for i in range(120)] + [None, "123 ²"]
