@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.llm.bpe import round_trip_digests
 from quarry.llm.decontamination import find_leaks
 from quarry.llm.language_id import identify_languages
+from quarry.llm.resampling import resample
 from quarry.llm.secrets import find_secrets
 from quarry.llm.shard_tree import deal_into_shards
 from quarry.llm.simhash import near_duplicates
@@ -67,3 +68,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and place of every document, and its shard after one more is added."""
     return deal_into_shards(read_table(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents drawn to resemble the benchmark, with every document's weight."""
+    return resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
