@@ -9,7 +9,6 @@ replacement in proportion to the importance of each document.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -28,29 +27,38 @@ BUCKETS = 10_000
 LONGEST = 3  # words in a feature
 
 # Words are runs of anything but ASCII blanks, punctuation, control characters and capitals.
-SEPARATORS = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
-_GAPS = re.compile(f"[{SEPARATORS}]+".encode())
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 class Features:
     """Buckets of a text's features.
 
-    The pre-tokenizer returns every word with its offsets.  A feature is a pair of offsets, from
-    the start of its first word to the end of its last; gaps between words are single blanks.
-    Bytes are read as Latin-1 characters, so offsets count bytes in any script.
+    The pre-tokenizer returns every word with its offsets.  A feature is a window between a pair of
+    offsets, from the start of its first word to the end of its last, with single blanks as gaps; its
+    checksum extends that of the window that ends one word earlier.  Bytes are read as Latin-1
+    characters, so offsets count bytes in any script.
     """
 
     def __init__(self, buckets: int = BUCKETS, longest: int = LONGEST):
         self.buckets, self.longest = buckets, longest
-        self.words = Split(Regex(f"[^{SEPARATORS}]+"), "removed", invert=True)
+        self.split = Split(Regex(WORD), "removed", invert=True)
 
     def __call__(self, text: bytes) -> tuple[int, bytes]:
-        """The number of words, and the buckets as unsigned 32-bit integers."""
-        plain = _GAPS.sub(b" ", text.lower())  # bytes.lower changes A-Z only
-        offsets = [pair for _, pair in self.words.pre_tokenize_str(plain.decode("latin-1"))]
-        starts, ends = [start for start, _ in offsets], [end for _, end in offsets]
-        sums = [crc32(plain[start:end]) for n in range(self.longest) for start, end in zip(starts, ends[n:])]
-        return len(offsets), (np.array(sums, np.uint32) % np.uint32(self.buckets)).tobytes()
+        """The number of words, and the buckets as unsigned integers of :func:`bucket_type`."""
+        text = text.lower()  # of bytes, which changes A-Z only
+        words = [text[start:end] for _, (start, end) in self.split.pre_tokenize_str(text.decode("latin-1"))]
+        further = [b" " + word for word in words]
+        windows = list(map(crc32, words))
+        sums = windows[:]
+        for n in range(1, self.longest):
+            windows = list(map(crc32, further[n:], windows))
+            sums += windows
+        return len(words), (np.array(sums, np.uint32) % np.uint32(self.buckets)).astype(bucket_type(self.buckets)).tobytes()
+
+
+def bucket_type(buckets: int) -> np.dtype:
+    """The smallest type that holds every bucket."""
+    return np.min_scalar_type(buckets - 1)
 
 
 def featured(docs: DataFrame, text: str, keys: dict[str, Column], buckets: int) -> DataFrame:
@@ -68,7 +76,7 @@ def bucket_counts(features: DataFrame, buckets: int) -> np.ndarray:
         total = np.zeros(buckets, np.int64)
         for batch in batches:
             for row in batch.column(0):
-                total += np.bincount(np.frombuffer(row.as_py(), np.uint32), minlength=buckets)
+                total += np.bincount(np.frombuffer(row.as_py(), bucket_type(buckets)), minlength=buckets)
         held = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], names=["bucket", "n"])
 
@@ -108,7 +116,7 @@ def resample(docs: DataFrame, target: DataFrame, percent: int = 5, least_words:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.frombuffer(row.as_py(), np.uint32) for row in batch.column("features")]
+            found = [np.frombuffer(row.as_py(), bucket_type(buckets)) for row in batch.column("features")]
             columns = [pa.array([len(f) for f in found], pa.int64()), pa.array([int(gains[f].sum()) for f in found], pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column("_key"), batch.column("n_words"), *columns],
                                              names=["_key", "n_words", "n_features", "weight"])
