@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import write_table
+
 BATCH_BYTES = 16 << 20
 
 # Header fields of an ARC record, by the version that the file's first record states.
@@ -176,17 +178,20 @@ def write_warc(records: DataFrame, path: str, first_by: list[str], least_bytes:
     Identifiers are derived from each record's file and number, so a repeated task writes the same
     ones.  Of records with an HTTP header and equal payloads of ``least_bytes`` or more, the first by
     the columns ``first_by`` becomes a response and the others revisits of it, without payload.
-    Records without an HTTP header become resources.  No rows give no records.
+    Records without an HTTP header become resources.  No rows give no records.  The first copies of
+    repeated payloads are stored beside the folder, as ``<path>_repeated``.
     """
     digits = F.md5(F.concat_ws(" ", "source", "number"))
     named = records.select(
         "*", F.concat(F.lit("<urn:uuid:"), F.regexp_replace(digits, "^(.{8})(.{4})(.{4})(.{4})(.{12})$", "$1-$2-$3-$4-$5"), F.lit(">")).alias("_id"),
         _warc_date(F.col("date")).alias("_date"), (F.octet_length("http") > 0).alias("_http"))
-    # Only payloads that occur twice are joined, and without the payloads themselves.
-    order = F.struct(F.struct(*first_by, "source", "number").alias("order"), F.col("_id").alias("id"), "url", F.col("_date").alias("date"))
+    # Stored first, the repeated digests have a known size: where they are few, Spark sends them to
+    # the records, and the payloads stay where they are.
+    order = F.struct(F.struct(*dict.fromkeys([*first_by, "source", "number"])).alias("order"), F.col("_id").alias("id"), "url", F.col("_date").alias("date"))
     repeated = (named.filter(F.col("_http") & (F.octet_length("payload") >= least_bytes)).groupBy("digest")
                 .agg(F.min(order).alias("_first"), F.count(F.lit(1)).alias("_n")).filter("_n > 1")
                 .select(F.col("digest").alias("_digest"), "_first"))
+    repeated = write_table(repeated, f"{path.rstrip('/')}_repeated")
     joined = named.join(repeated, F.col("_http") & (F.octet_length("payload") >= least_bytes) & (F.col("digest") == F.col("_digest")), "left")
     revisit = F.coalesce(F.col("_first.id") != F.col("_id"), F.lit(False))
 
