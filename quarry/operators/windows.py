@@ -27,29 +27,38 @@ def pane_counts(events: DataFrame, ts_col: str, key: str, slide_seconds: int) ->
             .agg(F.count(F.lit(1)).alias("c")))
 
 
-def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds: int) -> DataFrame:
-    """``(window_end, key, n)`` for every window with ``n > 0``.
+def sliding_spans(panes: DataFrame, key: str, size_seconds: int, slide_seconds: int) -> DataFrame:
+    """``(key, k, k_next, n)``: ``n > 0`` occurrences in every window from number ``k`` to before ``k_next``.
 
-    Windows are half-open ``[end - size, end)`` with ``end`` on multiples of the slide;
-    ``panes`` has columns ``pane``, ``key`` and ``c`` (summed if repeated).  ``size``
-    must be a multiple of ``slide``.
+    Window ``k`` is half-open, ``[k * slide - size, k * slide)``; ``panes`` has columns ``pane``, ``key``
+    and ``c`` (summed if repeated).  ``size`` must be a multiple of ``slide``.
     """
     if size_seconds % slide_seconds:
         raise ValueError("size must be a multiple of slide")
     span = size_seconds // slide_seconds
-    # Window k (end = k * slide) holds panes k - span .. k - 1.
+    # Window k holds panes k - span .. k - 1.
     changes = (panes.select(F.col(key), (F.col("pane") + 1).alias("k"), F.col("c").alias("delta"))
                .unionByName(panes.select(F.col(key), (F.col("pane") + 1 + span).alias("k"),
                                          (-F.col("c")).alias("delta")))
                .groupBy(key, "k").agg(F.sum("delta").alias("delta")))
     w = Window.partitionBy(key).orderBy("k")
-    segments = (changes
-                .withColumn("n", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-                .withColumn("k_next", F.lead("k").over(w))
-                .filter((F.col("n") > 0) & F.col("k_next").isNotNull()))
-    ends = segments.select(F.explode(F.sequence(F.col("k"), F.col("k_next") - 1)).alias("k"),
-                           F.col(key), F.col("n").cast("long").alias("n"))
-    return ends.select(F.timestamp_seconds(F.col("k") * slide_seconds).alias("window_end"), key, "n")
+    return (changes
+            .withColumn("n", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("k_next", F.lead("k").over(w))
+            .filter((F.col("n") > 0) & F.col("k_next").isNotNull())
+            .select(key, "k", "k_next", F.col("n").cast("long").alias("n")))
+
+
+def each_window(spans: DataFrame, slide_seconds: int) -> DataFrame:
+    """The windows of :func:`sliding_spans` one by one, with ``window_end`` in place of their numbers."""
+    ends = spans.withColumn("k", F.explode(F.sequence(F.col("k"), F.col("k_next") - 1)))
+    return ends.withColumn("window_end", F.timestamp_seconds(F.col("k") * slide_seconds)).drop("k", "k_next")
+
+
+def sliding_counts(panes: DataFrame, key: str, size_seconds: int, slide_seconds: int) -> DataFrame:
+    """``(window_end, key, n)`` for every window with ``n > 0``; see :func:`sliding_spans`."""
+    spans = sliding_spans(panes, key, size_seconds, slide_seconds)
+    return each_window(spans, slide_seconds).select("window_end", key, "n")
 
 
 def top_per_window(counts: DataFrame, window_col: str, key: str, k: int) -> DataFrame:

@@ -1,21 +1,22 @@
 """The post feed: exactly-once ingestion and hashtag analytics fed by the stream.
 
-One stream job extracts hashtag occurrences from the de-duplicated posts into an
-append-only table (Spark's file sink, exactly once).  Window counts, rankings and
-hourly author counts are computed from that table, so a post arriving hours late
-still lands in the right windows the next time they are computed.
+Window counts and rankings are kept current from new posts: each batch rewrites only the
+windows that its posts fall into, however late they arrive.  Another stream job extracts
+hashtag occurrences from the de-duplicated posts into an append-only table (Spark's file
+sink, exactly once), from which hourly author counts are computed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions import hashtags
 from quarry.operators import windows
-from quarry.session import table_path
-from quarry.sources import read_table, write_table
+from quarry.sources import read_table
 from quarry.streaming import runtime
+from quarry.streaming.current_windows import CurrentWindows
 
 POST_COLUMNS = ["post_id", "posted_at", "received_at", "author_id", "lang", "text", "flagged"]
 OCCURRENCE_COLUMNS = ["post_id", "posted_at", "author_id", "hashtag"]
@@ -44,20 +45,32 @@ def hashtag_stream_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).select(*OCCURRENCE_COLUMNS)
 
 
-def sliding_hashtag_counts(spark: SparkSession, tables_dir: str, size_seconds: int = 300,
-                           slide_seconds: int = 1) -> DataFrame:
-    """Occurrences of each hashtag per sliding event-time window ``[end - size, end)``."""
-    occ = hashtag_stream_table(spark, tables_dir)
-    panes = windows.pane_counts(occ, "posted_at", "hashtag", slide_seconds)
-    return windows.sliding_counts(panes, "hashtag", size_seconds, slide_seconds)
+def _current_windows(spark: SparkSession, tables_dir: str, job: str, columns: list[str], every: str | None, size: int,
+                     slide: int, **shape) -> DataFrame | StreamingQuery:
+    out, checkpoint = runtime.job_paths(spark, tables_dir, f"{job}_{size}_{slide}")
+    windows_now = CurrentWindows(out, "hashtag", size, slide, **shape)
+    query = windows_now.follow(occurrences(_post_stream(spark, tables_dir)), "posted_at", checkpoint, every)
+    return query or windows_now.read(spark, columns)
+
+
+def sliding_hashtag_counts(spark: SparkSession, tables_dir: str, size_seconds: int = 300, slide_seconds: int = 1,
+                           every: str | None = None) -> DataFrame | StreamingQuery:
+    """Occurrences of each hashtag per sliding event-time window ``[end - size, end)``.
+
+    Only windows that hold posts new since the last run are counted.  With ``every`` (such as
+    ``"1 minute"``) the running query is returned, which keeps the windows current at that interval.
+    """
+    return _current_windows(spark, tables_dir, "hashtag_counts", ["window_end", "hashtag", "n"], every, size_seconds, slide_seconds)
+
 
+def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10, size_seconds: int = 300, slide_seconds: int = 1,
+                      every: str | None = None) -> DataFrame | StreamingQuery:
+    """The k most frequent hashtags of every window end; see :func:`sliding_hashtag_counts`."""
+    def ranked(counts: DataFrame) -> DataFrame:
+        return windows.top_per_window(counts, "window_end", "hashtag", k)
 
-def trending_hashtags(spark: SparkSession, tables_dir: str, k: int = 10, size_seconds: int = 300,
-                      slide_seconds: int = 1) -> DataFrame:
-    """The k most frequent hashtags of every window end, written to the ranking table."""
-    counts = sliding_hashtag_counts(spark, tables_dir, size_seconds, slide_seconds)
-    ranked = windows.top_per_window(counts, "window_end", "hashtag", k)
-    return write_table(ranked, table_path(spark, tables_dir, "trending_hashtags"))
+    return _current_windows(spark, tables_dir, f"trending_hashtags_{k}", ["window_end", "rank", "hashtag", "n"], every,
+                            size_seconds, slide_seconds, shape=ranked)
 
 
 def hashtag_hourly_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
