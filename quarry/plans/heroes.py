@@ -115,6 +115,20 @@ def hero_average_path_length(spark: SparkSession, tables_dir: str,
                     "avg_distance"))
 
 
+def hero_separation_profile(spark: SparkSession, tables_dir: str, lg_k: int = 13) -> DataFrame:
+    """Per number of hops: ordered pairs of vertices at most so far apart, and their mean distance.
+
+    All vertices are sources; the counts are estimates, see :func:`quarry.operators.graph.pairs_within`.
+    The last row describes the whole graph.
+    """
+    rows, before, total = [], 0, 0
+    for hops, pairs in enumerate(graph.pairs_within(_edges(spark, tables_dir), lg_k), 1):
+        total += hops * (pairs - before)
+        before = pairs
+        rows.append((hops, pairs, total / pairs))
+    return spark.createDataFrame(rows, "hops int, n_pairs long, avg_distance double")
+
+
 def hero_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest vertex id of each vertex's component, edge direction ignored."""
     comp = graph.connected_components(_edges(spark, tables_dir), _all_vertices(spark, tables_dir))
