@@ -45,7 +45,7 @@ def valid_events(logs: DataFrame) -> DataFrame:
     return parse_events(logs).filter("valid").select(*EVENT_COLUMNS)
 
 
-def _log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runtime.drop_redelivered(runtime.stream_table(spark, tables_dir, "app_logs"), "log_id")
 
 
@@ -55,7 +55,7 @@ def ingest_app_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, checkpoint = runtime.job_paths(spark, tables_dir, "ingest_app_logs")
     events, quarantine = f"{out}/events", f"{out}/quarantine"
     runtime.write_batches(
-        parse_events(_log_stream(spark, tables_dir)),
+        parse_events(log_stream(spark, tables_dir)),
         {"events": (events, lambda b: b.filter("valid").select(*EVENT_COLUMNS)),
          "quarantine": (quarantine, lambda b: b.filter(~F.col("valid")).select("log_id", "line"))},
         checkpoint)
@@ -71,7 +71,7 @@ def app_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 def error_log_filter_stream(spark: SparkSession, tables_dir: str, needle: str = "error") -> DataFrame:
     """Log lines containing ``needle`` (case-sensitive), each log id once."""
     out, checkpoint = runtime.job_paths(spark, tables_dir, f"error_log_filter_{needle}")
-    matches = _log_stream(spark, tables_dir).filter(F.col("line").contains(needle))
+    matches = log_stream(spark, tables_dir).filter(F.col("line").contains(needle))
     runtime.append_files(matches.select("log_id", "received_at", "line"), out, checkpoint)
     return spark.read.parquet(out).select("log_id", "received_at", "line")
 
@@ -79,7 +79,7 @@ def error_log_filter_stream(spark: SparkSession, tables_dir: str, needle: str =
 def running_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running count of valid events per action, kept as checkpointed stream state."""
     out, checkpoint = runtime.job_paths(spark, tables_dir, "running_action_counts")
-    counts = valid_events(_log_stream(spark, tables_dir)).groupBy("action").agg(F.count(F.lit(1)).alias("n"))
+    counts = valid_events(log_stream(spark, tables_dir)).groupBy("action").agg(F.count(F.lit(1)).alias("n"))
     runtime.replace_each_batch(counts, out, checkpoint)
     return runtime.read_latest(spark, out, ["action", "n"])
 
@@ -87,7 +87,7 @@ def running_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hourly_action_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events per action and event-time hour (late events count)."""
     out, checkpoint = runtime.job_paths(spark, tables_dir, "hourly_action_counts")
-    counts = (valid_events(_log_stream(spark, tables_dir))
+    counts = (valid_events(log_stream(spark, tables_dir))
               .groupBy(F.window("event_time", "1 hour").alias("w"), "action")
               .agg(F.count(F.lit(1)).alias("n"))
               .select(F.col("w.start").alias("window_start"), "action", "n"))
@@ -100,7 +100,7 @@ def log_volume_windows(spark: SparkSession, tables_dir: str, size: str = "10 min
     """Events and summed latency per sliding event-time window, without keys."""
     tag = f"log_volume_{size}_{slide}".replace(" ", "")
     out, checkpoint = runtime.job_paths(spark, tables_dir, tag)
-    counts = (valid_events(_log_stream(spark, tables_dir))
+    counts = (valid_events(log_stream(spark, tables_dir))
               .groupBy(F.window("event_time", size, slide).alias("w"))
               .agg(F.count(F.lit(1)).alias("n"), F.sum("latency_ms").alias("total_latency_ms"))
               .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -110,7 +110,7 @@ def log_volume_windows(spark: SparkSession, tables_dir: str, size: str = "10 min
 
 
 # The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
-_EVENTS_SQL = r"""
+EVENTS_SQL = r"""
 d AS (SELECT * FROM app_logs QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY received_at) = 1),
 p AS (SELECT log_id, received_at, line,
              CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j FROM d),
@@ -124,18 +124,18 @@ ev AS (SELECT log_id, CAST(CAST(t AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAM
        FROM e WHERE regexp_matches(t, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$')
                 AND a IS NOT NULL)"""
 
-INGEST_APP_LOGS_SQL = f"WITH {_EVENTS_SQL} SELECT * FROM ev"
+INGEST_APP_LOGS_SQL = f"WITH {EVENTS_SQL} SELECT * FROM ev"
 
 ERROR_LOG_FILTER_STREAM_SQL = """
 SELECT DISTINCT log_id, received_at, line FROM app_logs WHERE contains(line, 'error')"""
 
-RUNNING_ACTION_COUNTS_SQL = f"WITH {_EVENTS_SQL} SELECT action, count(*) AS n FROM ev GROUP BY 1"
+RUNNING_ACTION_COUNTS_SQL = f"WITH {EVENTS_SQL} SELECT action, count(*) AS n FROM ev GROUP BY 1"
 
 HOURLY_ACTION_COUNTS_SQL = f"""
-WITH {_EVENTS_SQL} SELECT date_trunc('hour', event_time) AS window_start, action, count(*) AS n FROM ev GROUP BY 1, 2"""
+WITH {EVENTS_SQL} SELECT date_trunc('hour', event_time) AS window_start, action, count(*) AS n FROM ev GROUP BY 1, 2"""
 
 LOG_VOLUME_WINDOWS_SQL = f"""
-WITH {_EVENTS_SQL},
+WITH {EVENTS_SQL},
 w AS (SELECT unnest(generate_series(date_trunc('minute', event_time) - INTERVAL 9 MINUTE,
                                     date_trunc('minute', event_time), INTERVAL 1 MINUTE)) AS window_start,
              latency_ms FROM ev)
