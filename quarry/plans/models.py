@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import models, splits
+from quarry.operators.svd import right_singular_vectors
 from quarry.plans._common import table, titles, usable_ratings
 from quarry.plans.ratings import catalog_genres, user_genre_counts
 from quarry.session import table_path
@@ -178,6 +179,25 @@ def genre_profile_svd(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "idx int, singular_value double")
 
 
+def movie_taste_factors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` main dimensions of taste: singular values of the viewer-by-movie matrix of latest
+    stars, and where every movie stands on them (its loading, a unit vector's entry).
+
+    Each vector's largest entry is positive, on a tie that of the smallest movie id.
+    """
+    latest = (usable_ratings(spark, tables_dir).groupBy("user_id", "movie_id")
+              .agg(F.max(F.struct("rated_at", "rating")).alias("last"))
+              .select(F.col("user_id").alias("row"), F.col("movie_id").alias("column"), F.col("last.rating").alias("value")))
+    vectors, values = right_singular_vectors(latest, k)
+    loadings = vectors.select(F.posexplode("vector").alias("factor", "loading"), F.col("id").alias("movie_id"))
+    signs = (loadings.groupBy("factor").agg(F.max(F.struct(F.abs("loading"), -F.col("movie_id"), "loading")).alias("top"))
+             .select("factor", F.signum("top.loading").alias("sign")))
+    sizes = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "factor int, singular_value double")
+    # One row per factor on the right.
+    return loadings.join(F.broadcast(signs.join(sizes, "factor")), "factor").select(
+        (F.col("factor") + 1).alias("factor"), "movie_id", "singular_value", (F.col("loading") * F.col("sign")).alias("loading"))
+
+
 def rating_gender_chi_squared(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chi-squared test of independence of star value and viewer gender."""
     viewers = table(spark, tables_dir, "viewers").filter(F.col("gender").isNotNull()).select("user_id", "gender")
