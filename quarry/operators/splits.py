@@ -8,7 +8,7 @@ per-range counts (one number per range) gives every range its offset.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import shared_root
@@ -122,3 +122,24 @@ def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """
     u = uniform_hash(seed, F.struct(*df.columns), F.col("_occ"))
     return numbered_copies(df).filter(u < fraction).select(*df.columns)
+
+
+def weighted_sample(df: DataFrame, columns: list[str], weight: str, size: int, seed: int) -> DataFrame:
+    """``columns`` and ``draw`` (1 to ``size``) of rows drawn without replacement by ``weight`` (positive).
+
+    Every row runs for an exponential time with its weight as rate, and the ``size`` first to finish
+    are drawn in that order; each task keeps only its own first ``size``.  Equal rows are counted
+    before they run, and the finishing times of ``m`` equal rows follow from gaps with the rates
+    ``m``, ``m - 1``, ... times the weight, so their number never loads one task.
+    """
+    counted = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_m"))
+    places = F.sequence(F.lit(1), F.least(F.col("_m"), F.lit(size)).cast("int"))
+
+    def gap(place: Column) -> Column:
+        drawn = (F.pmod(F.xxhash64(F.lit(seed), place, *columns), F.lit(2 ** 53)).cast("double") + 0.5) / F.lit(_UNIT)
+        return -F.log(drawn) / (F.col(weight).cast("double") * (F.col("_m") - place + 1))
+
+    gaps = counted.withColumn("_gaps", F.transform(places, gap))
+    times = F.transform("_gaps", lambda _, i: F.aggregate(F.slice("_gaps", 1, i + 1), F.lit(0.0), lambda total, g: total + g))
+    first = gaps.select(*columns, F.explode(times).alias("_time")).orderBy("_time", *columns).limit(size)
+    return first.withColumn("draw", F.row_number().over(Window.orderBy("_time", *columns))).drop("_time")

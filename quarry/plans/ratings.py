@@ -15,8 +15,7 @@ from quarry.functions import age_band, genre_array, title_year, usable_rating
 from quarry.operators.relational import top_k
 from quarry.plans._common import table, titles, usable_ratings
 from quarry.session import table_path
-from quarry.sources import files
-
+from quarry.sources import files, layouts
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,6 +202,35 @@ def publish_movie_stats_table(spark: SparkSession, tables_dir: str, name: str =
     return files.publish_table(movie_stats(spark, tables_dir), name, path)
 
 
+def publish_ratings_by_user(spark: SparkSession, tables_dir: str, names: tuple[str, str] = ("ratings_by_user", "viewers_by_user"),
+                            buckets: int = 64) -> DataFrame:
+    """Publish all ratings and viewers as catalog tables laid out by user, and join the two.
+
+    Returns every rating row with its viewer's age, gender and occupation, null where there is no
+    profile.  Joins of the published tables on the user move neither of them.
+    """
+    stored = [files.publish_table(table(spark, tables_dir, source), name, table_path(spark, tables_dir, name), "user_id", buckets)
+              for source, name in zip(("movie_ratings", "viewers"), names)]
+    # A merge join keeps both tables in place, where a broadcast would send the viewers around.
+    people = stored[1].select("user_id", "age", "gender", "occupation").hint("merge")
+    return stored[0].join(people, "user_id", "left")
+
+
+def rating_lookup_files(spark: SparkSession, tables_dir: str, files: int = 64) -> DataFrame:
+    """Store all ratings so that one user's or one movie's lie in few of about ``files`` files.
+
+    One row per file: its name, rows and ranges of ids; :func:`look_up_ratings` reads by them.
+    """
+    path = table_path(spark, tables_dir, "ratings_by_user_and_movie")
+    return layouts.write_grid(table(spark, tables_dir, "movie_ratings"), path, ["movie_id", "user_id"], files).select(
+        "file", "n_rows", "min_user_id", "max_user_id", "min_movie_id", "max_movie_id")
+
+
+def look_up_ratings(spark: SparkSession, tables_dir: str, **ids: int) -> DataFrame:
+    """Ratings of ``user_id=...``, ``movie_id=...`` or both, from the files of :func:`rating_lookup_files`."""
+    return layouts.look_up(spark, table_path(spark, tables_dir, "ratings_by_user_and_movie"), **ids)
+
+
 def movies_per_release_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog movies per release year read from the title; no year is its own row."""
     return (table(spark, tables_dir, "movies").groupBy(title_year(F.col("title")).alias("year"))
@@ -301,6 +329,9 @@ SELECT r.movie_id FROM movie_ratings r JOIN viewers v USING (user_id)
 WHERE v.occupation = 'writer' AND r.movie_id NOT IN (
   SELECT r2.movie_id FROM movie_ratings r2 JOIN viewers v2 USING (user_id) WHERE v2.occupation = 'artist')"""
 
+PUBLISH_RATINGS_BY_USER_SQL = """
+SELECT r.*, v.age, v.gender, v.occupation FROM movie_ratings AS r LEFT JOIN viewers AS v USING (user_id)"""
+
 MOVIE_STATS_SQL = """
 SELECT r.movie_id, m.title, count(*) AS n_rows,
        count(*) FILTER (WHERE r.rating BETWEEN 1 AND 5) AS n_usable,

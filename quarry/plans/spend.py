@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators import splits
 from quarry.plans._common import table
 from quarry.session import table_path
 from quarry.sources import files, fresh_path
@@ -46,6 +47,17 @@ def spender_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ext.filter(F.col("lo").isNotNull()).select(F.inline(rows))
 
 
+def purchase_audit_sample(spark: SparkSession, tables_dir: str, size: int = 100, seed: int = 7) -> DataFrame:
+    """``size`` purchase lines drawn one after another, each with a chance in proportion to its amount.
+
+    Lines without a positive amount are never drawn, and no line twice; ``draw`` numbers them in the
+    order drawn.  The same seed and rows give the same sample, however they are stored.
+    """
+    lines = table(spark, tables_dir, "customer_orders").filter("amount > 0")
+    drawn = splits.weighted_sample(lines, ["customer_id", "product_id", "amount"], "amount", size, seed)
+    return drawn.select("draw", "customer_id", "product_id", "amount")
+
+
 def export_spend_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write total spend per customer as JSON lines into a new folder and return it read
     back with the explicit schema (decimals round-trip exactly)."""
