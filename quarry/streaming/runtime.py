@@ -8,14 +8,13 @@ batch id, so a batch replayed after a failure replaces its own output.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.session import output_root
-from quarry.sources import all_batches, attempt_tag, latest_batch, record_finished, schemas
+from quarry.sources import all_batches, attempt_tag, latest_batch, record_finished, schemas, table_location
+
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,8 +26,10 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     reader = spark.readStream.schema(schemas.BY_NAME[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    location = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    if "://" not in location and os.path.isfile(location):
+    location = table_location(tables_dir, name)
+    # Spark looks the files up, so the folder may lie in any store that it reads.
+    files = spark.read.schema(schemas.BY_NAME[name]).parquet(location).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(location)
 
