@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from quarry.operators.splits import uniform_hash
 from quarry.session import shared_root
 
+#: Rows of vectors that one task handles; each holds some hundred numbers.
+VECTORS_PER_TASK = 20_000
+
 
 def _matrix(column: pa.Array) -> np.ndarray:
     """A column of arrays of equal length as a matrix with one row per array."""
@@ -64,7 +67,7 @@ def _orthonormal(rows: DataFrame, floor: float) -> tuple[DataFrame, np.ndarray,
     """``rows`` with ``block`` made orthonormal and orthogonal to ``basis``, what it held of the basis,
     and the factor that restores the rest.  Directions shorter than ``floor`` are dropped."""
     held, back = 0.0, None
-    for _ in range(3):  # rounding leaves a little of the basis, which the next passes remove
+    for _ in range(2):  # rounding leaves a little of the basis, which the second pass removes
         inside, square = _products(rows)
         held = held + (inside if back is None else inside @ back)
         lengths, turn = np.linalg.eigh(square - inside.T @ inside)
@@ -95,13 +98,15 @@ def right_singular_vectors(cells: DataFrame, k: int, tolerance: float = 1e-3, ex
     rows = rows.checkpoint()
     if rows.isEmpty():
         return rows.select("id", F.col("basis").alias("vector")), np.zeros(0)
+    parts = 1 + rows.count() // VECTORS_PER_TASK
+    rows = rows.repartition(parts)
     rows, _, _ = _orthonormal(rows, 0.0)
     projected = np.zeros((0, 0))
     for _ in range(max_rounds):
         block = rows.select("id", "block")
         size = len(rows.first().block)
         product = _times(cells, _times(cells, block, "column", "row", size), "row", "column", size)
-        rows = (rows.select("id", F.concat("basis", "block").alias("basis")).join(product, "id")).checkpoint()
+        rows = (rows.select("id", F.concat("basis", "block").alias("basis")).join(product, "id")).repartition(parts).checkpoint()
         scale = np.sqrt(projected[0, 0]) if projected.size else 0.0
         rows, held, rest = _orthonormal(rows, 1e-9 * scale ** 2)
         # The product's share in the basis is the next column of A.T A as the basis sees it.
