@@ -2,7 +2,8 @@
 
 Texts are read as templates: numbers, names (capitalised words) and units after a number
 become typed placeholders.  A capitalised word that begins a sentence may be a name or not,
-so its windows are read both ways.  Windows of five words are hashed in these forms and in
+so its windows are read both ways; a copy begins its sentences where the item does, so documents
+need only the readings in which all such words are names, or none.  Windows of five words are hashed in these forms and in
 plain lower case, so an item is also found where only capitals differ.  An item counts as
 found when a document holds at least 80 % of its windows and what stands in the placeholders
 was exchanged consistently: one value of the item always became the same value.  Where a
@@ -63,11 +64,12 @@ class Templates:
     def __init__(self, size: int = WINDOW):
         self.size, self.words = size, Remember(_word)
 
-    def windows(self, text: str) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray, np.ndarray | None]]]:
+    def windows(self, text: str, every_reading: bool = True) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray, np.ndarray | None]]]:
         """The words, and (places, window hashes, placeholder marks by window) of each form.
 
-        The plain form comes first and has no marks; the others hold only windows with
-        placeholders.
+        The plain form comes first and has no marks; the others hold only windows with both
+        placeholders and ordinary words, since numbers alone say nothing.  Sentence openings are read as
+        names or words in every combination, or else all in the same way.
         """
         words = text.split()
         table = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint64).reshape(-1, 3)
@@ -84,11 +86,15 @@ class Templates:
         if not (slot | opening).any():
             return [], forms
         marks = sliding_window_view(slot, size)
-        at = np.flatnonzero(marks.any(axis=1))
+        at = np.flatnonzero(marks.any(axis=1) & ~marks.all(axis=1))
         forms.append((at, self._roll(typed)[at], marks[at]))
         openings = sliding_window_view(opening & ~slot, size)
         at = np.flatnonzero(openings.any(axis=1))
+        at = at[~(marks[at] | openings[at]).all(axis=1)]
         hashes, marks, openings = sliding_window_view(typed, size)[at], marks[at], openings[at]
+        if not every_reading:
+            forms.append((at, self._roll(np.where(openings, np.uint64(_NAME), hashes).T), marks | openings))
+            return [words[i] for i in real], forms
         rank = np.where(openings, openings.cumsum(axis=1) - 1, size)
         count = openings.sum(axis=1)
         for chosen in range(1, 1 << int(count.max(initial=0))):  # which of a window's openings are names
@@ -117,7 +123,8 @@ def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW,
     Plain windows are listed once, and templates at the places of these; with ``repeats``,
     templates are listed at all their places.  ``first`` marks one window of each hash.
     ``place`` is the window's first position and ``slots`` what its placeholders hold, in
-    lower case (none in the plain form).  With a ``bitmap`` only windows it marks are kept.
+    lower case (none in the plain form).  With a ``bitmap`` only windows it marks are kept, and
+    sentence openings are read as all words or all names.
     """
     rows = texts.select(F.col(key), F.col(text).cast("string"))
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
@@ -128,7 +135,7 @@ def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW,
         for batch in batches:
             owner, places, hashes, slots, firsts = [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
-                words, forms = templates.windows(value.as_py() or "")
+                words, forms = templates.windows(value.as_py() or "", every_reading=marks is None)
                 for at, rolled, filled in forms:
                     kept = np.arange(len(rolled))
                     if marks is not None:
