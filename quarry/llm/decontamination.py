@@ -30,7 +30,7 @@ from quarry.llm.rows import Remember
 from quarry.session import shared_root
 
 WINDOW = 5
-#: Bits of the bitmap (2 MB), whatever the size of the benchmark.
+#: Bits of the bitmap (2 MB, a power of two), whatever the size of the benchmark.
 BITS = 1 << 24
 UNITS = ("cm", "days", "degrees", "dollars", "euros", "feet", "ft", "g", "hours", "inches", "kg", "km", "l", "lb", "m",
          "meters", "metres", "miles", "minutes", "ml", "mm", "months", "mph", "percent", "pounds", "seconds", "weeks", "years")
@@ -64,8 +64,8 @@ class Templates:
     def __init__(self, size: int = WINDOW):
         self.size, self.words = size, Remember(_word)
 
-    def windows(self, text: str, every_reading: bool = True) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray, np.ndarray | None]]]:
-        """The words, and (places, window hashes, placeholder marks by window) of each form.
+    def windows(self, text: str, every_reading: bool = True) -> tuple[list[str], np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray | None]]]:
+        """The words, which of them hold letters or digits, and (places, window hashes, placeholder marks by window) of each form.
 
         The plain form comes first and has no marks; the others hold only windows with both
         placeholders and ordinary words, since numbers alone say nothing.  Sentence openings are read as
@@ -75,7 +75,7 @@ class Templates:
         table = np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.uint64).reshape(-1, 3)
         real = np.flatnonzero((table[:, 2] & 16) == 0)
         after_end = np.concatenate([[True], (table[:-1, 2] & 2) > 0])[real]
-        plain, typed, flags = table[real].T
+        plain, typed, flags = np.ascontiguousarray(table[real].T)
         number, capital = (flags & 4) > 0, (flags & 1) > 0
         name, opening = capital & ~after_end, capital & after_end
         unit = ((flags & 8) > 0) & np.concatenate([[False], number[:-1]])[:len(real)]
@@ -84,24 +84,32 @@ class Templates:
         rolled = self._roll(plain)
         forms = [(np.arange(len(rolled)), rolled, None)]
         if not (slot | opening).any():
-            return [], forms
-        marks = sliding_window_view(slot, size)
-        at = np.flatnonzero(marks.any(axis=1) & ~marks.all(axis=1))
+            return words, real, forms
+        marks, held = sliding_window_view(slot, size), self._count(slot)
+        at = np.flatnonzero((held > 0) & (held < size))
         forms.append((at, self._roll(typed)[at], marks[at]))
-        openings = sliding_window_view(opening & ~slot, size)
-        at = np.flatnonzero(openings.any(axis=1))
-        at = at[~(marks[at] | openings[at]).all(axis=1)]
-        hashes, marks, openings = sliding_window_view(typed, size)[at], marks[at], openings[at]
+        opening &= ~slot
+        at = np.flatnonzero((self._count(opening) > 0) & (self._count(slot | opening) < size))
         if not every_reading:
-            forms.append((at, self._roll(np.where(openings, np.uint64(_NAME), hashes).T), marks | openings))
-            return [words[i] for i in real], forms
+            if len(at):
+                named = self._roll(np.where(opening, np.uint64(_NAME), typed))[at]
+                forms.append((at, named, sliding_window_view(slot | opening, size)[at]))
+            return words, real, forms
+        openings = sliding_window_view(opening, size)[at]
+        hashes, marks = sliding_window_view(typed, size)[at], marks[at]
         rank = np.where(openings, openings.cumsum(axis=1) - 1, size)
         count = openings.sum(axis=1)
         for chosen in range(1, 1 << int(count.max(initial=0))):  # which of a window's openings are names
             some = np.flatnonzero(count >= chosen.bit_length())
             named = (chosen >> rank[some]) & 1 > 0
             forms.append((at[some], self._roll(np.where(named, np.uint64(_NAME), hashes[some]).T), marks[some] | named))
-        return [words[i] for i in real], forms
+        return words, real, forms
+
+    def _count(self, marks: np.ndarray) -> np.ndarray:
+        """How many of each window's words are marked."""
+        sums = np.concatenate([[0], np.cumsum(marks)])
+        size = min(self.size, len(marks))
+        return sums[size:] - sums[:len(sums) - size]
 
     def _roll(self, hashes: np.ndarray) -> np.ndarray:
         """One hash per window, from the hashes of a text's words or of the windows' columns."""
@@ -135,12 +143,15 @@ def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW,
         for batch in batches:
             owner, places, hashes, slots, firsts = [], [], [], [], []
             for row, value in enumerate(batch.column(1)):
-                words, forms = templates.windows(value.as_py() or "", every_reading=marks is None)
+                words, real, forms = templates.windows(value.as_py() or "", every_reading=marks is None)
                 for at, rolled, filled in forms:
                     kept = np.arange(len(rolled))
                     if marks is not None:
-                        bit = rolled % np.uint64(BITS)
+                        bit = rolled & np.uint64(BITS - 1)
                         kept = np.flatnonzero((marks[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1)
+                        if not len(kept):
+                            listed = kept if filled is None else listed
+                            continue
                     first = np.zeros(len(rolled), bool)
                     first[kept[np.unique(rolled[kept], return_index=True)[1]]] = True
                     if filled is None:
@@ -152,7 +163,7 @@ def template_windows(texts: DataFrame, key: str, text: str, size: int = WINDOW,
                     places += at[kept].tolist()
                     hashes.append(rolled[kept].view(np.int64))
                     slots += [[]] * len(kept) if filled is None else [
-                        [words[i + j].strip(".,;:!?\"'()").lower() for j in np.flatnonzero(held).tolist()]
+                        [words[real[i + j]].strip(".,;:!?\"'()").lower() for j in np.flatnonzero(held).tolist()]
                         for i, held in zip(at[kept].tolist(), filled[kept])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(owner, pa.int64())), pa.array(places, pa.int32()),
