@@ -3,9 +3,13 @@
 Vectors are dealt into shards of bounded size.  Each shard gets a graph whose upper layers
 hold ever fewer of its vectors; a search descends from the smallest layer and widens around
 the best vectors found.  Every vector queries every shard.  A shard's beam is widened until
-an audit against brute force finds enough of the true links.  Found vectors are followed
-further along the graph as long as they stay above the threshold, so a large cluster is
-found whole whatever the beam, and each link is verified in double precision.
+an audit against brute force finds enough of the true links.  Where the vectors found may
+have neighbours outside their own group, these are followed further along the graph, and each
+link is verified in double precision.  The links found join vectors into components.
+
+Links are then counted inside the components, block by block and in double precision, so both
+ends of a link count it whichever end found it.  In a large component, vectors whose angles
+to its centre add up to less than the limit are linked without a comparison.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ import pickle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import connected_components
@@ -24,6 +28,9 @@ from quarry.session import shared_root
 #: Vectors of one shard at most, and of one block of queries; they bound a task's memory.
 SHARD_ROWS, QUERY_ROWS = 50_000, 20_000
 MIN_SHARDS = 8
+#: Vectors that one comparison takes from each side at most, and the bands of angles to a
+#: component's centre, each this part of the widest angle of a link.
+BLOCK_ROWS, BANDS = 4096, 16
 _TOGETHER = 256  # queries that move through a graph in step
 
 
@@ -32,6 +39,7 @@ class SmallWorld:
 
     def __init__(self, vectors: np.ndarray, degree: int = 12, width: int = 32):
         self.vectors, self.degree, self.width = vectors, degree, width
+        self.exhaustive = False  # compare queries with all vectors
         sizes = [len(vectors)]
         while sizes[-1] > 16 * degree:
             sizes.append(sizes[-1] // 16)
@@ -132,8 +140,13 @@ class SmallWorld:
             open_[row, pick] = False
             fresh = np.where(at[..., None] >= 0, links[at], -1).reshape(count, -1)
 
-    def within(self, queries: np.ndarray, least: float, width: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (query row, node) with a cosine of ``least`` or more, ordered by row."""
+    def within(self, queries: np.ndarray, least: float, width: int | None = None, groups: bool = False) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (query row, node) with a cosine of ``least`` or more, ordered by row.
+
+        With ``groups`` not all nodes of a group that :meth:`group` closed need be listed.
+        """
+        if self.exhaustive:
+            return np.nonzero(queries @ self.vectors.T >= least)
         nodes, cosines = self._search(queries, width or self.width)
         links, seen = self.layers[-1], np.zeros((len(queries), len(self.vectors)), bool)
         row, at = np.nonzero(cosines >= least)
@@ -141,6 +154,8 @@ class SmallWorld:
         seen[row, node] = True
         rows, found = [row], [node]
         while len(row):
+            if groups:
+                row, node = row[self.open[node]], node[self.open[node]]
             row, node = np.repeat(row, links.shape[1]), links[node].ravel()
             new = (node >= 0) & ~seen[row, node]
             key = np.unique(row[new].astype(np.int64) * len(self.vectors) + node[new])
@@ -158,6 +173,7 @@ class SmallWorld:
         """Widen the beam until disturbed members find ``recall`` of their links on average.
 
         Each member counts alike, so a large group does not hide the missed links of small ones.
+        A graph that misses the target with its widest beam compares all its vectors from then on.
         """
         draw = np.random.default_rng(len(self.vectors))
         some = self.vectors[draw.permutation(len(self.vectors))[:sample]]
@@ -169,10 +185,40 @@ class SmallWorld:
         while True:
             found = np.bincount(self.within(asked, least)[0], minlength=len(asked))
             share = float((found[linked] / true[linked]).mean()) if linked.any() else 1.0
-            if share >= recall or self.width >= len(self.vectors):
+            if share >= recall:
                 return share
+            self.exhaustive = self.width >= len(self.vectors)
             self.width *= 2
 
+    def group(self, exact: np.ndarray, least: float) -> None:
+        """Join nodes whose edges are links into groups: ``root`` is a node's first group member.
+
+        ``open`` marks groups with an edge to another group so short that one query may link
+        with both ends; searches need to go on only from these.  ``exact`` holds the vectors in
+        double precision.
+        """
+        links = self.layers[-1]
+        one, two = np.nonzero(links >= 0)
+        two = links[one, two]
+        cosine = np.concatenate([np.einsum("nd,nd->n", exact[one[i:i + 65536]], exact[two[i:i + 65536]])
+                                 for i in range(0, len(one), 65536)] or [np.empty(0)])
+        self.root = _join(np.arange(len(exact)), one[cosine >= least], two[cosine >= least])
+        apart = (self.root[one] != self.root[two]) & (cosine >= 2 * least * least - 1 - 1e-4)
+        self.open = np.isin(self.root, self.root[np.concatenate([one[apart], two[apart]])])
+
+
+def _join(root: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """``root`` after joining the groups of ``one[i]`` and ``two[i]``; the least member leads."""
+    root = root.copy()
+    while len(one):
+        low, high = np.minimum(root[one], root[two]), np.maximum(root[one], root[two])
+        apart = low != high
+        one, two = one[apart], two[apart]
+        np.minimum.at(root, high[apart], low[apart])
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -215,7 +261,9 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95, recall: float
         exact = unit(_matrix(group["vector"]))
         graph = SmallWorld(exact.astype(np.float32))
         graph.audit(least, recall)
-        held = pickle.dumps((graph, group["id"].to_numpy(), group["copies"].to_numpy()))
+        graph.group(exact, least)
+        graph.vectors = None  # made again from the exact ones
+        held = pickle.dumps((graph, exact, group["id"].to_numpy()))
         return pa.table({"dim": [keys[0]], "shard": [keys[1]], "graph": [held]},
                         schema=pa.schema([("dim", pa.int32()), ("shard", pa.int32()), ("graph", pa.binary())]))
 
@@ -224,41 +272,34 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95, recall: float
               .applyInArrow(build, "dim int, shard int, graph binary").checkpoint())
 
     def search(keys: tuple, asked: pa.Table, stored: pa.Table) -> pa.Table:
-        ids, counts, others = [], [], []
+        ids, others = [], []
         if len(asked) and len(stored):
-            graph, names, copies = pickle.loads(stored["graph"][0].as_py())
+            graph, known, names = pickle.loads(stored["graph"][0].as_py())
+            graph.vectors = known.astype(np.float32)
             exact, own = unit(_matrix(asked["vector"])), asked["id"].to_numpy()
-            root = np.arange(len(names))
             for a in range(0, len(own), _TOGETHER):
                 part = exact[a:a + _TOGETHER]
-                row, node = graph.within(part.astype(np.float32), least - 1e-5)
-                true = np.einsum("nd,nd->n", part[row], unit(graph.vectors[node].astype(np.float64))) >= least
-                true &= own[a + row] != names[node]
-                row, node = row[true], node[true]
-                for r, hits in zip(*_by_row(row, node)):
-                    roots = np.unique(root[hits])
-                    for other in roots[1:]:
-                        root[root == other] = roots[0]
-                    ids.append(own[a + r])
-                    counts.append(copies[hits].sum())
-                    others.append(names[roots[0]])
-            joined = np.flatnonzero(root != np.arange(len(root)))
-            ids += list(names[joined])
-            counts += [0] * len(joined)
-            others += list(names[root[joined]])
-        return pa.table({"id": pa.array(ids, pa.int64()), "n": pa.array(counts, pa.int64()),
-                         "other": pa.array(others, pa.int64())})
+                row, node = graph.within(part.astype(np.float32), least - 1e-5, groups=True)
+                true = np.einsum("nd,nd->n", part[row], known[node]) >= least
+                pairs = np.unique(np.stack([a + row[true], graph.root[node[true]]]), axis=1)
+                ids.append(own[pairs[0]])
+                others.append(names[pairs[1]])
+            inside = np.flatnonzero(graph.root != np.arange(len(names))) if keys[2].as_py() == 0 else []
+            ids.append(names[inside])
+            others.append(names[graph.root[inside]])
+        one, two = (np.concatenate([*x, np.empty(0, np.int64)]).astype(np.int64) for x in (ids, others))
+        return pa.table({"id": one[one != two], "other": two[one != two]})
 
     queries = distinct.select("dim", "id", "vector", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(slices)).cast("int").alias("slice"),
                               F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
     served = graphs.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
     by = ["dim", "shard", "slice"]
     found = (queries.groupBy(*by).cogroup(served.groupBy(*by))
-             .applyInArrow(search, "id long, n long, other long").checkpoint())
-    links = found.groupBy("id").agg(F.sum("n").alias("n"))
+             .applyInArrow(search, "id long, other long").checkpoint())
     groups = connected_components(found.select(F.col("id").alias("src"), F.col("other").alias("dst")), distinct)
-    known = (distinct.join(links, "id", "left").join(groups, "id")
-             .select("vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"), "component"))
+    members = distinct.join(groups, "id").checkpoint()
+    known = (members.join(count_links(members, least), "id", "left")
+             .select("vector", (F.coalesce("n", "copies") - 1).alias("n"), "component"))
     # Unusable rows have no partner; their vectors are set aside so that they never match.
     out = rows.withColumn("vector", F.when(_usable("vector") & F.col("key").isNotNull(), F.col("vector")))
     return (out.join(known, "vector", "left")
@@ -267,6 +308,62 @@ def near_duplicate_vectors(table: DataFrame, least: float = 0.95, recall: float
             .withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(True))))
 
 
-def _by_row(row: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    rows, first = np.unique(row, return_index=True)
-    return rows, np.split(node, first[1:]) if len(rows) else []
+def count_links(members: DataFrame, least: float, block: int = BLOCK_ROWS) -> DataFrame:
+    """``(id, n)``: the copies of vectors linked with each one, its own among them.
+
+    ``members`` has the columns ``id, vector, copies, component``.  Vectors alone in their
+    component are left out.
+    """
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    sized = members.join(sizes, "component").withColumn("vector", _scaled("vector"))
+    small = sized.filter(F.col("size") <= block).withColumns({"band": F.lit(0), "part": F.lit(0), "sure": F.lit(0).cast("long")})
+    large = sized.filter(F.col("size") > block)
+    centres = (large.select("component", F.posexplode("vector").alias("at", "x")).groupBy("component", "at").agg(F.avg("x").alias("x"))
+               .groupBy("component").agg(F.sort_array(F.collect_list(F.struct("at", "x"))).getField("x").alias("centre")))
+    angle = F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), _dot("vector", _scaled("centre")))))
+    large = large.join(centres, "component").withColumn("band", F.floor(angle * (BANDS / math.acos(least))).cast("int")).drop("centre")
+    large = large.checkpoint()
+    bands = large.groupBy("component", "band").agg(F.count(F.lit(1)).alias("rows"), F.sum("copies").alias("held"))
+    near = bands.select("component", F.col("band").alias("other"), F.col("held").alias("near"))
+    # Two bands whose upper ends add up to less than the widest angle hold only linked vectors.
+    sure = F.coalesce(F.sum(F.when(F.col("band") + F.col("other") + 2 < BANDS, F.col("near"))), F.lit(0))
+    bands = bands.join(near, "component").groupBy("component", "band", "rows").agg(sure.alias("sure"))
+    part = F.pmod(F.xxhash64("id", F.lit(2)), F.ceil(F.col("rows") / block)).cast("int")
+    large = large.join(bands, ["component", "band"]).withColumn("part", part)
+    columns = ["component", "band", "part", "id", "vector", "copies", "size", "sure"]
+    dealt = small.select(columns).unionByName(large.select(columns)).checkpoint()
+
+    blocks = dealt.select("component", "size", F.struct("band", "part").alias("one")).distinct()
+    pairs = blocks.join(blocks.select("component", F.col("one").alias("two")), "component")
+    apart = F.abs(F.col("one.band") - F.col("two.band"))
+    unsure = (F.col("one.band") + F.col("two.band") + 2 >= BANDS) & (apart <= BANDS + 1)
+    pairs = pairs.filter((F.col("one") <= F.col("two")) & ((F.col("size") <= block) | unsure))
+    sides = F.when(F.col("one") == F.col("two"), F.array("one")).otherwise(F.array("one", "two"))
+    pairs = pairs.select("component", "one", "two", F.posexplode(sides).alias("side", "own"))
+    compared = dealt.select("component", F.struct("band", "part").alias("own"), "id", "vector", "copies").join(pairs, ["component", "own"])
+
+    def compare(keys: tuple, group: pa.Table) -> pa.Table:
+        side, vectors, copies = group["side"].to_numpy(), _matrix(group["vector"]), group["copies"].to_numpy()
+        one, total = np.flatnonzero(side == 0), np.zeros(len(group), np.int64)
+        two = np.flatnonzero(side == 1)
+        two = two if len(two) else one
+        for i in range(0, len(one), 512):
+            some = one[i:i + 512]
+            linked = vectors[some] @ vectors[two].T >= least
+            total[some] += linked @ copies[two]
+            if two is not one:
+                total[two] += copies[some] @ linked
+        return pa.table({"id": group["id"], "n": total})
+
+    counts = compared.groupBy("component", "one", "two").applyInArrow(compare, "id long, n long")
+    return dealt.select("id", F.col("sure").alias("n")).unionByName(counts).groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def _dot(one: str | Column, two: str | Column) -> Column:
+    return F.aggregate(F.zip_with(one, two, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def _scaled(vector: str) -> Column:
+    """The vector with length one."""
+    length = F.sqrt(_dot(vector, vector))
+    return F.transform(vector, lambda x: x / length)

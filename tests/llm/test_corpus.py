@@ -186,13 +186,40 @@ def test_vector_groups_against_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(900, 905))
 
 
+def test_both_ends_count_a_link_at_the_threshold(spark):
+    draw = np.random.default_rng(8)
+    base = vectors.unit(draw.normal(size=(600, 24)))
+    aside = draw.normal(size=base.shape)
+    aside = vectors.unit(aside - (aside * base).sum(1, keepdims=True) * base)
+    cosine = 0.95 + draw.uniform(-3e-8, 3e-8, (600, 1))
+    both = np.concatenate([base, cosine * base + np.sqrt(1 - cosine**2) * aside])
+    unit = vectors.unit(both)
+    linked = unit @ unit.T >= 0.95
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(both)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicate_vectors(table).collect()}
+    assert all(found[i] == found[i + 600] for i in range(600))
+    assert np.mean([found[i] == linked[i].sum() - 1 for i in range(1200)]) > 0.99
+
+
+@pytest.mark.parametrize("noise", [0.02, 0.12, 0.25])
+def test_links_inside_a_large_group_equal_brute_force(spark, noise):
+    draw = np.random.default_rng(9)
+    group = draw.normal(size=8) + draw.normal(size=(900, 8)) * noise
+    copies = draw.integers(1, 4, len(group))
+    rows = [(i, v.tolist(), int(c), i // 800) for i, (v, c) in enumerate(zip(group, copies))]
+    members = spark.createDataFrame(rows, "id long, vector array<double>, copies long, component long")
+    unit, component = vectors.unit(group), np.arange(len(group)) // 800
+    want = ((unit @ unit.T >= 0.95) & (component[:, None] == component)) @ copies
+    assert {r.id: r.n for r in vectors.count_links(members, 0.95, block=150).collect()} == dict(enumerate(want.tolist()))
+
+
 def test_audit_weighs_small_groups_like_large_ones():
     draw = np.random.default_rng(6)
     group = draw.normal(size=32) + draw.normal(size=(300, 32)) * 0.01
     graph = vectors.SmallWorld(vectors.unit(np.concatenate([group, draw.normal(size=(600, 32))])).astype(np.float32))
     search = graph.within
 
-    def narrow(queries, least, width=None):  # a beam under 128 misses all links outside the large group
+    def narrow(queries, least, width=None, groups=False):  # a beam under 128 misses all links outside the large group
         row, node = search(queries, least, width)
         kept = (node < 300) | (graph.width >= 128)
         return row[kept], node[kept]
