@@ -1,19 +1,22 @@
 """Finding credentials in texts by patterns and by grammars learned from labelled ones.
 
-Patterns name three kinds of credentials.  What they find serves as labelled examples: each
+Patterns name three kinds of credentials.  What they find serves as labelled examples, beside
+random strings of the same formats, so that grammars exist however small the corpus is.  Each
 kind's strings form a prefix tree over character classes, whose statistically compatible
 states are merged into a probabilistic automaton.  Any other credential-like string is scored
 by these automata and by those of ordinary tokens.  It counts as a secret if it is as likely
-as the labelled strings of a kind and likelier than as an ordinary token.
+as the labelled strings of a kind and clearly likelier than as an ordinary token.
 
 Ordinary tokens are never credential-like themselves, so a format of unknown credentials is
-not taken for an ordinary one however often it occurs.
+not taken for an ordinary one however often it occurs.  Names joined from common words are
+examples of them too.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -42,8 +45,15 @@ _NAME = re.compile(f"[/_-]*(?:{_WORD}[0-9]*|[0-9]+)(?:[/_-]+(?:{_WORD}[0-9]*|[0-
 #: Distinct strings of each kind that an automaton is learned from at most; they are those
 #: with the smallest hashes, so the choice does not depend on the order of the rows.
 SAMPLE = 1000
-#: Strings that an automaton needs at least; fewer would be learned by heart, not as a format.
-ENOUGH = 20
+#: Longest string that an automaton learns from; longer ones are still found and scored.
+LONGEST = 512
+#: How much likelier than as an ordinary token a secret is, in mean log-probability a symbol.
+MARGIN = 0.3
+#: Made-up examples of each kind and sort, whatever the corpus holds.
+DRAWN = 600
+_COMMON = ("a account by chapter count create date document e element event file find first get group i id image index inch info is item "
+           "key last list load message model name new next node number of on order page photo read report request section set "
+           "size start state summer table test text time to type update user value version view with x y").split()
 
 #: (start, end, kind, start of the secret itself).  An assignment's span begins at its name.
 Span = tuple[int, int, str, int]
@@ -88,6 +98,28 @@ _CLASSES = {ord(c): k for k, cs in (("h", "abcdef"), ("l", "ghijklmnopqrstuvwxyz
                                     ("9", "0123456789")) for c in cs}
 
 
+def drawn_examples() -> dict[str, list[str]]:
+    """Random strings in the formats of the patterns, and ordinary names; always the same ones."""
+    draw = random.Random(0)
+    upper, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+
+    def some(letters: str, least: int, most: int) -> str:
+        return "".join(draw.choices(letters, k=draw.randint(least, most)))
+
+    def name(share: float) -> str:
+        """Common words in one style of writing; a number follows ``share`` of them."""
+        words = draw.choices(_COMMON, k=draw.randint(2, 6))
+        joint = draw.choice(("", "", "-", "_", "/"))
+        style = draw.choice((str.lower, str.title, str.upper if joint == "_" else str.title))
+        words = [style(w) + (some(digits, 1, draw.choice((2, 4, 8))) if draw.random() < share else "") for w in words]
+        return joint.join([words[0].lower() if draw.random() < 0.5 else words[0], *words[1:]])
+
+    return {"assign": [some(upper + upper.lower() + digits + "+/_.=-", 16, 40) for _ in range(DRAWN)],
+            "access": ["AKIA" + some(upper + digits, 16, 16) for _ in range(DRAWN)],
+            "hex": [some("abcdef" + digits, 24, 64) for _ in range(DRAWN)],
+            "words": [name(0) for _ in range(DRAWN)], "names": [name(0.4) for _ in range(DRAWN)]}
+
+
 class FormatAutomaton:
     """Probabilistic automaton merged from the prefix tree of example strings.
 
@@ -150,12 +182,12 @@ class FormatAutomaton:
                 self._fold(match, state)
 
     def likelihood(self, string: str) -> float:
-        """Mean log-probability of the string's symbols and its end."""
+        """Mean log-probability of the string's symbols and its end; after a symbol never seen
+        in a state, the automaton starts again."""
         state, log = 0, 0.0
         for symbol in [*string, ""]:
-            seen = self.count[state].get(symbol, 0) if state is not None else 0
-            log += math.log((seen + 0.01) / ((self.total[state] if state is not None else 0) + 1))
-            state = self.next[state].get(symbol) if state is not None else None
+            log += math.log((self.count[state].get(symbol, 0) + 0.01) / (self.total[state] + 1))
+            state = self.next[state].get(symbol, 0)
         return log / (len(string) + 1)
 
 
@@ -163,27 +195,27 @@ class Grammars:
     """Automata of all labelled kinds, with what their own examples score at least."""
 
     def __init__(self, examples: dict[str, list[str]]):
-        ordinary = [sorted(map(classes, examples.get(sort, []))) for sort in ORDINARY]
-        self.ordinary = [FormatAutomaton(strings) for strings in ordinary if len(strings) >= ENOUGH]
+        # Drawn and found examples keep automata of their own, so neither dilutes the other.
+        forms = [(kind, sorted(map(classes, strings))) for source in (drawn_examples(), examples) for kind, strings in source.items()]
+        self.ordinary = [FormatAutomaton(strings) for sort, strings in forms if sort in ORDINARY and strings]
         self.kinds = []
-        for kind in KINDS[:3]:
-            strings = sorted(map(classes, examples.get(kind, [])))
-            if len(strings) >= ENOUGH:
+        for kind, strings in forms:
+            if kind in KINDS and strings:
                 automaton = FormatAutomaton(strings)
                 scores = sorted(map(automaton.likelihood, strings))
                 self.kinds.append((automaton, scores[len(scores) // 50]))
 
     def is_secret(self, string: str) -> bool:
         form = classes(string)
-        usual = max((a.likelihood(form) for a in self.ordinary), default=-math.inf)
-        return any((score := a.likelihood(form)) >= least and score > usual for a, least in self.kinds)
+        usual = max(a.likelihood(form) for a in self.ordinary)
+        return any((score := a.likelihood(form)) >= least and score > usual + MARGIN for a, least in self.kinds)
 
 
 def learn_grammars(docs: DataFrame, text: str = "text", sample: int = SAMPLE) -> Grammars:
     """Automata from the credentials that the patterns find in all of ``docs``.
 
     At most ``sample`` distinct strings of each kind, and as many ordinary tokens of each
-    sort, reach the driver.
+    sort, reach the driver; strings of more than ``LONGEST`` characters are not learned from.
     """
 
     def start() -> Callable[[str], tuple]:
@@ -191,7 +223,7 @@ def learn_grammars(docs: DataFrame, text: str = "text", sample: int = SAMPLE) ->
             spans = pattern_spans(value)
             found = {(kind, value[secret:end]) for _, end, kind, secret in spans}
             found.update(ordinary_tokens(value))
-            return ([f"{kind}:{string}" for kind, string in found if len(string) <= 512],)
+            return ([f"{kind}:{string}" for kind, string in found if len(string) <= LONGEST],)
 
         return work
 
@@ -230,7 +262,8 @@ def find_secrets(docs: DataFrame, grammars: Grammars | None = None, key: str = "
 
     Positions are code points, ends exclusive; an assignment's span is the whole match, from
     the name to the end of the value.
-    ``base_sha256`` digests the spans of the patterns alone.  A null text counts as empty.
+    ``base_sha256`` digests the spans of the patterns alone.  A null text counts as empty; an
+    empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(grammars or learn_grammars(docs, text))
 
@@ -272,7 +305,7 @@ def redact_secrets(docs: DataFrame, text: str = "text", length: str = "n_chars")
                 if spans:
                     sizes[row] = len(texts[-1])
             arrays = list(batch.columns)
-            arrays[at], arrays[size] = pa.array(texts, pa.string()), pa.array(sizes, pa.int64())
+            arrays[at], arrays[size] = pa.array(texts, pa.string()), pa.array(sizes, batch.column(size).type)
             yield pa.RecordBatch.from_arrays(arrays, names=columns)
 
     return docs.mapInArrow(run, docs.schema)

@@ -1,10 +1,10 @@
 """Dealing documents into shards down a weighted hash tree of regions, racks and shards.
 
-Every shard draws an exponential number for a key from a hash of both, divided by the
-shard's weight; the draw of a rack or region is the least one below it, which is again an
-exponential draw with the summed weight.  A key descends to the region, rack and shard with
-the least draw.  Raising a weight or adding a shard lowers only draws of that subtree, so keys
-move into it and nowhere else.
+At each level every child draws an exponential number for a key from a hash of both, divided
+by the summed weight of the shards below it; the key descends to the child with the least draw.
+A changed weight thus moves keys only into, out of or within the region and rack that hold it;
+all other keys keep their shards.  An added shard opens a region of its own, so keys move only
+into it.
 """
 
 from __future__ import annotations
@@ -17,26 +17,39 @@ from quarry.session import shared_root
 OVERHEAD_BYTES = 16
 
 
-def place(rows: DataFrame, key: str, weights: list[float], name: str, per_rack: int = 5, racks: int = 4) -> DataFrame:
+#: Weights of the shards, by region and rack.
+Tree = list[list[list[float]]]
+
+
+def tree_of(weights: list[float], per_rack: int = 5, racks: int = 4) -> Tree:
+    """Shards in order, ``per_rack`` in a rack and ``racks`` racks in a region."""
+    filled = [weights[i:i + per_rack] for i in range(0, len(weights), per_rack)]
+    return [filled[i:i + racks] for i in range(0, len(filled), racks)]
+
+
+def place(rows: DataFrame, key: str, tree: Tree, name: str) -> DataFrame:
     """``rows`` with the shard of ``key`` as column ``name``; a null key is a key like any other.
 
-    ``weights`` holds one positive weight per shard.  Shard ``s`` stands in rack
-    ``s // per_rack``, and a region has ``racks`` racks.
+    Shards are numbered through the tree from 0; their weights are positive.
     """
-    def leaf(weight: Column, shard: Column) -> Column:
-        drawn = F.pmod(F.xxhash64(shard, key), F.lit(1 << 52)).cast("double")
-        return F.struct((-F.log((drawn + 0.5) / float(1 << 52)) / weight).alias("draw"), shard.alias("shard"))
+    def least(weights: Column, *path: Column) -> Column:
+        """The child with the least draw, from 0, below the node that ``path`` leads to."""
+        def draw(weight: Column, child: Column) -> Column:
+            drawn = F.pmod(F.xxhash64(F.lit(len(path)), *path, child, key), F.lit(1 << 52)).cast("double")
+            return F.struct((-F.log((drawn + 0.5) / float(1 << 52)) / weight).alias("draw"), child.alias("child"))
 
-    def least(inside: Column | None, size: int, step: int) -> Column:
-        """The node (``step`` shards each) with the least draw below the node ``inside``."""
-        below = F.col("_draws") if inside is None else F.slice("_draws", inside * size + 1, size)
-        return F.floor(F.array_min(below).shard / step).cast("int")
+        return F.array_min(F.transform(weights, draw)).child
 
-    region = racks * per_rack
-    return (rows.withColumn("_draws", F.transform(F.lit([float(w) for w in weights]), leaf))
-            .withColumn("_region", least(None, 0, region))
-            .withColumn("_rack", least(F.col("_region"), region, per_rack))
-            .withColumn(name, least(F.col("_rack"), per_rack, 1)).drop("_draws", "_region", "_rack"))
+    region, rack = F.col("_region"), F.col("_rack")
+    shards = [[[float(w) for w in rack] for rack in racks] for racks in tree]
+    sizes = [len(rack) for racks in shards for rack in racks]
+    before = iter([sum(sizes[:i]) for i in range(len(sizes))])
+    first = [[next(before) for _ in racks] for racks in shards]
+    return (rows.withColumn("_region", least(F.lit([sum(map(sum, racks)) for racks in shards])))
+            .withColumn("_rack", least(F.get(F.lit([[sum(rack) for rack in racks] for racks in shards]), region), region))
+            .withColumn(name, F.get(F.get(F.lit(first), region), rack)
+                        + least(F.get(F.get(F.lit(shards), region), rack), region, rack))
+            .drop("_region", "_rack"))
 
 
 def deal_into_shards(docs: DataFrame, shards: int = 40, weights: list[float] | None = None,
@@ -45,14 +58,15 @@ def deal_into_shards(docs: DataFrame, shards: int = 40, weights: list[float] | N
 
     ``size`` is the text's bytes in UTF-8 plus 16 and ``slot`` numbers the rows of a shard
     from 0 without gaps.  ``grown_shard`` is the shard after one more, of weight 1, is added.
-    Rows with the same key share a shard.  A null text counts as empty.
+    Rows with the same key share a shard.  A null text counts as empty; an empty table gives no rows.
     """
     shared_root(docs.sparkSession)
     weights = weights or [1.0] * shards
     body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     placed = docs.select(
         F.col(key), (F.octet_length(body) + OVERHEAD_BYTES).cast("long").alias("size"), F.crc32(body).alias("text_crc32"))
-    placed = place(place(placed, key, weights, "shard"), key, [*weights, 1.0], "grown_shard")
+    tree = tree_of(weights)
+    placed = place(place(placed, key, tree, "shard"), key, [*tree, [[1.0]]], "grown_shard")
     # The stored rows keep their partitions, so counting and numbering agree after a retry.
     placed = (placed.checkpoint().withColumn("_part", F.spark_partition_id())
               .withColumn("_row", F.monotonically_increasing_id()))

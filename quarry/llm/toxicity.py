@@ -73,23 +73,22 @@ class ToxicityModel:
     def __init__(self, insults: frozenset[str], trees=None, calibration=None):
         self.insults, self.trees, self.calibration = insults, trees, calibration
 
-    def features(self, docs: DataFrame, key: str, text: str, keep: bool = False) -> DataFrame:
+    def features(self, docs: DataFrame, key: str, text: str) -> DataFrame:
         insults = self.insults
 
         def start() -> Callable[[str], tuple]:
             looks = Remember(lambda word: _look(word, insults))
             return lambda value: (describe(value, looks),)
 
-        return map_texts(docs, start, {"_features": "array<double>"}, key, text, keep=keep)
+        return map_texts(docs, start, {"_features": "array<double>"}, key, text)
 
-    def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text", keep: bool = False) -> DataFrame:
-        """``_score`` of every row beside its key or, with ``keep``, beside all its columns."""
-        stay = docs.columns if keep else [key]
+    def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """``_score`` of every row beside its key, which may be of any type."""
         if self.trees is None:
-            return docs.select(*stay, F.lit(0.0).alias("_score"))
-        raw = self.trees.transform(self.features(docs, key, text, keep).withColumn("_features", array_to_vector("_features")))
+            return docs.select(key, F.lit(0.0).alias("_score"))
+        raw = self.trees.transform(self.features(docs, key, text).withColumn("_features", array_to_vector("_features")))
         raw = raw.withColumn("_raw", vector_to_array("_chances")[1])
-        return (self.calibration.transform(raw) if self.calibration else raw.withColumn("_score", F.col("_raw"))).select(*stay, "_score")
+        return (self.calibration.transform(raw) if self.calibration else raw.withColumn("_score", F.col("_raw"))).select(key, "_score")
 
 
 def marking_words(sample: DataFrame, at_least: int = 10, share: float = 0.03, times: float = 30.0) -> frozenset[str]:
@@ -122,7 +121,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
     few = known.orderBy(F.xxhash64(F.col(key), F.lit(3)), key).limit(sample).select(key, F.col(label).cast("int").alias("toxic"))
     # The sample is bounded, so it is sent to the documents instead of shuffling those.
     rows = docs.select(key, F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(few), key).persist()
-    model = ToxicityModel(INSULTS | marking_words(rows.select("text", "toxic")))
+    # Documents that calibrate the scores must be as new to the features as to the trees.
+    model = ToxicityModel(INSULTS | marking_words(rows.filter(crc_fold(key) != 1).select("text", "toxic")))
     described = (model.features(rows, key, "text").join(few, key)
                  .select(array_to_vector("_features").alias("_features"), F.col("toxic").cast("double").alias("label"),
                          (crc_fold(key) == 1).alias("calibrate")).coalesce(4).persist())
@@ -139,14 +139,16 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE,
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with a score below 0.5, all columns kept."""
-    return learn_toxicity(docs, labels, key=key, text=text).score(docs, key, text, keep=True).filter(F.col("_score") < 0.5).drop("_score")
+    """The rows of ``docs`` with a score below 0.5, all columns kept whatever their names."""
+    whole = docs.select(F.struct("*").alias("_doc"), F.col(text).alias("_body"))
+    return learn_toxicity(docs, labels, key=key, text=text).score(whole, "_doc", "_body").filter(F.col("_score") < 0.5).select("_doc.*")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``(key, held_out, score, predicted)`` for every row, repeats included.
 
-    ``predicted`` is 1 from a score of 0.5.  Null texts are scored like empty ones.
+    ``predicted`` is 1 from a score of 0.5.  Null texts are scored like empty ones; an
+    empty table gives no rows.
     """
     scored = learn_toxicity(docs, labels, key=key, text=text).score(docs, key, text)
     return scored.select(key, (crc_fold(key) == 0).alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= 0.5).cast("int").alias("predicted"))

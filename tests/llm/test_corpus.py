@@ -8,6 +8,7 @@ import os
 import random
 import struct
 import tempfile
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -109,6 +110,24 @@ def test_unknown_credentials_are_found_however_many_there_are(spark):
     assert not any(found[i] for i in range(1000, len(texts)))
 
 
+def test_a_document_has_the_same_secrets_alone_and_among_others(spark):
+    # The keys are random strings made up for this test.
+    draw = random.Random(11)
+    key = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=n))
+    names = ("getElementById2AndUpdate MacBookPro16Inch2019 chapter-12-section-3 IMG_20240512_123456 user_profile_v2_final "
+             "iPhone15ProMaxCase covid19-vaccination-2021 windowsServer2019Datacenter com-example-app2-main-activity")
+    text = f"{names} ASIA{key(16).upper()} {key(32)} {names}"
+    others = [f"{prose(i, 12)} AKIA{key(16).upper()} token={key(24)} photo-{i}" for i in range(2000)]
+    alone, among = (secrets.find_secrets(documents(spark, [text, *more])).filter("doc_id = 0").first() for more in ([], others))
+    start = len(names) + 1
+    assert alone.spans == among.spans == f"learned:{start}:{start + 20},learned:{start + 21}:{start + 53}"
+
+
+def test_redaction_keeps_the_type_of_the_length(spark):
+    docs = documents(spark, ["token=abc123", None]).withColumn("n_chars", F.col("n_chars").cast("int"))
+    assert [tuple(r)[::4] for r in secrets.redact_secrets(docs).sort("doc_id").collect()] == [(0, 14), (1, None)]
+
+
 def test_addresses(spark):
     cases = {"http://a.NET/x": ("a.net", "/x", "net/", "block"), "http://example.net/en/?q": ("example.net", "/en/", "example.net/en/", "allow"),
              "http://www.example.com/de/1#t": ("www.example.com", "/de/1", "example.com/de/", "block"), "http://notnet": ("notnet", "", None, "allow"),
@@ -244,6 +263,14 @@ def test_held_out_toxicity(spark):
     assert all(r.predicted == (r.doc_id % 3 == 0) and 0 <= r.score <= 1 for r in rows)
 
 
+def test_dropping_toxic_texts_keeps_columns_of_any_name(spark):
+    texts = [prose(i, 30) + " you stupid loser" * (i % 2) for i in range(200)]
+    docs = documents(spark, texts).withColumns({"_score": F.lit(7), "_doc": F.lit(8), "_features": F.lit(9)})
+    for labels in (spark.range(200), spark.range(0)):  # with and without anything to learn from
+        left = toxicity.drop_toxic(docs, labels.select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("toxic")))
+        assert left.columns == docs.columns and left.select("_score", "_doc", "_features").distinct().collect() == [(7, 8, 9)]
+
+
 def test_leaks_with_exchanged_slots(spark):
     item = "The train left Geneva with 120 people and reached Paris after 7 hours because 120 of them slept in the yellow cars all night."
     same = item.replace("Geneva", "Oslo").replace("120", "55").replace("Paris", "Rome").replace("7 hours", "9 days")
@@ -285,9 +312,16 @@ def test_shards(spark):
     assert all(r.grown_shard in (r.shard, 40) for r in rows) and any(r.grown_shard == 40 for r in rows)
     sizes = Counter(r.shard for r in rows)
     assert set(sizes) == set(range(40)) and {(r.shard, r.slot) for r in rows} == {(s, i) for s, n in sizes.items() for i in range(n)}
-    weights = [1.0] * 39 + [5.0]  # a heavier shard takes from all and gives to none
-    heavy = {r.doc_id: r.shard for r in shard_tree.deal_into_shards(docs, weights=weights).collect()}
-    assert all(heavy[r.doc_id] in (r.shard, 39) for r in rows)
+    assert all((r.size, r.text_crc32, r.law) == (len(str(r.doc_id)) + 16, zlib.crc32(str(r.doc_id).encode()), "key") for r in rows)
+
+
+def test_a_changed_weight_moves_rows_only_in_its_own_subtrees(spark):
+    docs = documents(spark, [str(i) for i in range(4000)])
+    even, heavy = ({r.doc_id: r.shard for r in shard_tree.deal_into_shards(docs, weights=[1.0] * 39 + [w]).collect()} for w in (1.0, 5.0))
+    moved = {i for i in even if even[i] != heavy[i]}
+    assert all(heavy[i] >= 20 for i in moved)  # into the region of the heavier shard, or within it
+    assert all(heavy[i] == 39 or heavy[i] >= 35 or even[i] < 20 for i in moved)  # within it, only into its rack
+    assert 2 * 4000 / 44 < Counter(heavy.values())[39] < 8 * 4000 / 44
 
 
 def test_pipeline(spark):
