@@ -174,6 +174,8 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, toler
     dangling_ids = ids.join(out_deg.select(F.col("src").alias("id")), "id", "left_anti") \
                       .withColumn("dangling", F.lit(True))
     v_count = ids.count()
+    if not v_count:
+        return ids.withColumn("rank", F.lit(0.0))
     marked = _checkpoint(ids.join(dangling_ids, "id", "left")
                          .select("id", F.coalesce("dangling", F.lit(False)).alias("dangling")))
     ranks = _checkpoint(marked.withColumn("rank", F.lit(1.0 / v_count)))

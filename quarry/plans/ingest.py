@@ -72,7 +72,8 @@ def current_ratings_upsert(spark: SparkSession, tables_dir: str, batches: int =
     batch_of = F.pmod(F.xxhash64("user_id", "movie_id", "rated_at", "rating"), F.lit(batches))
     for b in range(batches):
         merge_batch(spark, path, rows.filter(batch_of == b))
-    return read_current(spark, path)
+    current = read_current(spark, path)
+    return rows.limit(0) if current is None else current
 
 
 def streaming_movie_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -174,8 +174,8 @@ def movie_rating_cogroup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def viewer_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users by the month of their first rating, and how many rate again in later months."""
-    month = F.trunc(F.timestamp_seconds("rated_at"), "month")
+    """Users by the month (UTC) of their first rating, and how many rate again in later months."""
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("rated_at") / 86400).cast("int")), "month")
     active = table(spark, tables_dir, "movie_ratings").select("user_id", month.alias("month")).distinct()
     first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
     since = F.months_between("month", "cohort_month").cast("int")
