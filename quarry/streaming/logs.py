@@ -110,7 +110,7 @@ def log_volume_windows(spark: SparkSession, tables_dir: str, size: str = "10 min
 
 
 # The same results in SQL (DuckDB dialect) over the raw tables as views; tests compare the jobs with them.
-EVENTS_SQL = r"""
+VALID_EVENTS = r"""
 d AS (SELECT * FROM app_logs QUALIFY row_number() OVER (PARTITION BY log_id ORDER BY received_at) = 1),
 p AS (SELECT log_id, received_at, line,
              CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j FROM d),
@@ -124,18 +124,18 @@ ev AS (SELECT log_id, CAST(CAST(t AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAM
        FROM e WHERE regexp_matches(t, '^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$')
                 AND a IS NOT NULL)"""
 
-INGEST_APP_LOGS_SQL = f"WITH {EVENTS_SQL} SELECT * FROM ev"
+INGEST_APP_LOGS_SQL = f"WITH {VALID_EVENTS} SELECT * FROM ev"
 
 ERROR_LOG_FILTER_STREAM_SQL = """
 SELECT DISTINCT log_id, received_at, line FROM app_logs WHERE contains(line, 'error')"""
 
-RUNNING_ACTION_COUNTS_SQL = f"WITH {EVENTS_SQL} SELECT action, count(*) AS n FROM ev GROUP BY 1"
+RUNNING_ACTION_COUNTS_SQL = f"WITH {VALID_EVENTS} SELECT action, count(*) AS n FROM ev GROUP BY 1"
 
 HOURLY_ACTION_COUNTS_SQL = f"""
-WITH {EVENTS_SQL} SELECT date_trunc('hour', event_time) AS window_start, action, count(*) AS n FROM ev GROUP BY 1, 2"""
+WITH {VALID_EVENTS} SELECT date_trunc('hour', event_time) AS window_start, action, count(*) AS n FROM ev GROUP BY 1, 2"""
 
 LOG_VOLUME_WINDOWS_SQL = f"""
-WITH {EVENTS_SQL},
+WITH {VALID_EVENTS},
 w AS (SELECT unnest(generate_series(date_trunc('minute', event_time) - INTERVAL 9 MINUTE,
                                     date_trunc('minute', event_time), INTERVAL 1 MINUTE)) AS window_start,
              latency_ms FROM ev)

@@ -4,10 +4,14 @@ A user's events fall into sessions: spans of time in which no pause is longer th
 error was the end of the visit exactly if it stands at the last instant of a session.  So the state
 of a user is the list of sessions with the errors at their ends, whatever the number of events, and
 events may arrive in any order and however late: they extend, join or begin sessions.
+
+Most users have few events, so handing them over one by one would cost more than the work on them.
+A hash deals users into groups; the state of a group holds the sessions of each of its users.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,9 +23,11 @@ from quarry.streaming import logs, runtime
 
 #: Errors at the last instant of a session are (log_id, action) pairs.
 _ERRORS = "array<struct<log_id:bigint,action:string>>"
-_STATE = f"sessions array<struct<first:bigint,last:bigint,errors:{_ERRORS}>>"
+_STATE = f"sessions array<struct<known:boolean,user_id:bigint,first:bigint,last:bigint,errors:{_ERRORS}>>"
 _OUTPUT = "known boolean, user_id long, latest timestamp, lost array<struct<at:timestamp,log_id:bigint,action:string>>"
 _STORE = "spark.sql.streaming.stateStore.providerClass"
+#: Groups of users; a stored state is only valid for the number it began with.
+GROUPS = 1 << 12
 
 
 def join_sessions(sessions: list[tuple], timeout: int) -> list[tuple]:
@@ -38,7 +44,7 @@ def join_sessions(sessions: list[tuple], timeout: int) -> list[tuple]:
 
 
 class Sessions(StatefulProcessor):
-    """One row per user and batch: the latest event and the errors that ended a session."""
+    """One row per batch and user with events in it: the latest event and the errors that ended a session."""
 
     def __init__(self, timeout_us: int):
         self.timeout = timeout_us
@@ -47,16 +53,26 @@ class Sessions(StatefulProcessor):
         self.state = handle.getValueState("sessions", _STATE)
 
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        found = []
+        found = defaultdict(list)
         if self.state.exists():
-            found = [(s[0], s[1], [tuple(e) for e in s[2]]) for s in self.state.get()[0]]
+            for known, user, first, last, errors in self.state.get()[0]:
+                found[known, user].append((first, last, [tuple(e) for e in errors]))
+        seen = set()
         for frame in rows:
-            for at, error, log_id, action in zip(frame["at"].tolist(), frame["error"].tolist(), frame["log_id"].tolist(), frame["action"].tolist()):
-                found.append((at, at, [(log_id, action)] if error else []))
-            found = join_sessions(found, self.timeout)
-        self.state.update((found,))
-        lost = [{"at": pd.Timestamp(last, unit="us"), "log_id": i, "action": a} for _, last, errors in found for i, a in errors]
-        yield pd.DataFrame({"known": [key[0]], "user_id": [key[1]], "latest": [pd.Timestamp(found[-1][1], unit="us")], "lost": [lost]})
+            arrived = set()
+            for known, user, at, error, log_id, action in zip(*(frame[c].tolist() for c in ("known", "user_id", "at", "error", "log_id", "action"))):
+                found[known, user].append((at, at, [(log_id, action)] if error else []))
+                arrived.add((known, user))
+            for user in arrived:
+                found[user] = join_sessions(found[user], self.timeout)
+            seen |= arrived
+        self.state.update(([(*user, *session) for user, sessions in found.items() for session in sessions],))
+        users = sorted(seen)
+        yield pd.DataFrame({
+            "known": [known for known, _ in users], "user_id": [user for _, user in users],
+            "latest": [pd.Timestamp(found[user][-1][1], unit="us") for user in users],
+            "lost": [[{"at": pd.Timestamp(last, unit="us"), "log_id": i, "action": a} for _, last, errors in found[user] for i, a in errors]
+                     for user in users]})
 
     def close(self) -> None:
         pass
@@ -68,11 +84,12 @@ def users_lost_after_error(spark: SparkSession, tables_dir: str, timeout_seconds
     An event at the error's own time does not count, one exactly ``timeout_seconds`` later does.
     Errors less than that before the latest event of all are still undecided and left out.
     """
-    out, checkpoint = runtime.job_paths(spark, tables_dir, f"silent_users_{timeout_seconds}")
+    out, checkpoint = runtime.job_paths(spark, tables_dir, f"silent_user_groups_{timeout_seconds}")
     events = logs.valid_events(logs.log_stream(spark, tables_dir)).select(
         F.col("user_id").isNotNull().alias("known"), F.coalesce("user_id", F.lit(0)).alias("user_id"), F.unix_micros("event_time").alias("at"),
         (F.col("user_id").isNotNull() & F.coalesce(F.lower("level") == "error", F.lit(False))).alias("error"), "log_id", "action")
-    users = events.groupBy("known", "user_id").transformWithStateInPandas(
+    group = F.pmod(F.xxhash64("known", "user_id"), F.lit(GROUPS)).alias("group")
+    users = events.withColumn("group", group).groupBy("group").transformWithStateInPandas(
         Sessions(timeout_seconds * 1_000_000), outputStructType=_OUTPUT, outputMode="Update", timeMode="None")
     before = spark.conf.get(_STORE, None)
     spark.conf.set(_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")  # the only one with such state
@@ -90,7 +107,7 @@ def users_lost_after_error(spark: SparkSession, tables_dir: str, timeout_seconds
 
 # The same result in SQL (DuckDB dialect) over the raw tables as views; tests compare the job with it.
 USERS_LOST_AFTER_ERROR_SQL = f"""
-WITH {logs.EVENTS_SQL}
+WITH {logs.VALID_EVENTS}
 SELECT log_id, user_id, event_time, action FROM ev AS e
 WHERE lower(level) = 'error' AND user_id IS NOT NULL
   AND event_time <= (SELECT max(event_time) FROM ev) - INTERVAL 2 HOUR

@@ -5,6 +5,7 @@ import random
 import tempfile
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from quarry.plans import heroes
@@ -47,6 +48,32 @@ def test_sessions_join_in_any_order():
         assert [(s[0], s[1], sorted(s[2])) for s in joined] == [(1, 9, ["b", "c"]), (14, 14, ["d"])]
 
 
+def test_one_call_handles_many_users(spark):
+    class Stored:
+        value = None
+
+        def exists(self):
+            return self.value is not None
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    sessions = silent_users.Sessions(10)
+    sessions.state = Stored()
+
+    def call(*events):
+        frame = pd.DataFrame(events, columns=["known", "user_id", "at", "error", "log_id", "action"])
+        out, = sessions.handleInputRows((0,), iter([frame]), None)
+        return {u: [e["log_id"] for e in lost] for u, lost in zip(out["user_id"], out["lost"])}
+
+    assert call((True, 1, 5, True, 50, "view"), (True, 2, 5, True, 51, "view")) == {1: [50], 2: [51]}
+    assert call((True, 1, 15, False, 52, "view")) == {1: []}
+    assert call((True, 2, 16, False, 53, "view")) == {2: [51]}
+
+
 def _exact(lines):
     out = {}
     for _, line in lines:
