@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 
+from quarry.operators import graph
 from quarry.operators import similarity as sim
 
 
@@ -21,3 +22,13 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     assert {(r[0], r[1]): list(r[2:]) for r in found.collect()} == wanted
     pairs = sum(n * (n - 1) // 2 for n in (len({i for v, i, _ in rows if v == u}) for u in range(6)))
     assert found.rdd.getNumPartitions() == pairs // 20 > 4
+
+
+def test_rounds_of_core_numbers_broadcast_nothing(spark, monkeypatch):
+    plans, store = [], graph._checkpoint
+    monkeypatch.setattr(graph, "_checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or store(df))
+    edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4)], "src long, dst long")
+    cores = graph.core_numbers(edges, spark.createDataFrame([(i,) for i in range(1, 6)], "id long"))
+    assert {r.id: r.core for r in cores.collect()} == {1: 2, 2: 2, 3: 2, 4: 1, 5: 0}
+    rounds = [p.split("== Physical Plan ==")[1] for p in plans[2:]]
+    assert rounds and all("ShuffledHashJoin" in p and "BroadcastExchange" not in p for p in rounds)
