@@ -32,3 +32,11 @@ def test_rounds_of_core_numbers_broadcast_nothing(spark, monkeypatch):
     assert {r.id: r.core for r in cores.collect()} == {1: 2, 2: 2, 3: 2, 4: 1, 5: 0}
     rounds = [p.split("== Physical Plan ==")[1] for p in plans[2:]]
     assert rounds and all("ShuffledHashJoin" in p and "BroadcastExchange" not in p for p in rounds)
+
+
+def test_rater_counts_need_no_join_of_the_pair_table(spark):
+    rows = [(1, 10), (1, 20), (1, 30), (2, 10), (2, 20), (3, 20), (None, 30)]
+    found = sim.common_raters(spark.createDataFrame(rows, "user long, item long"))
+    assert {tuple(r) for r in found.collect()} == {(10, 20, 2, 2, 3), (10, 30, 1, 2, 2), (20, 30, 1, 3, 2)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan[:plan.index("Aggregate")]
