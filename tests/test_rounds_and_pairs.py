@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from quarry.operators import graph
 from quarry.operators import similarity as sim
+from quarry.plans import similarity
 
 
 def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
@@ -40,3 +41,9 @@ def test_rater_counts_need_no_join_of_the_pair_table(spark):
     assert {tuple(r) for r in found.collect()} == {(10, 20, 2, 2, 3), (10, 30, 1, 2, 2), (20, 30, 1, 3, 2)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan[:plan.index("Aggregate")]
+
+
+def test_offers_of_a_user_are_shuffled_once(spark, small_dir):
+    plan = similarity.item_based_recommendations(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    ranked = plan[:plan.index("Generate explode")]
+    assert "Window" in ranked and "Exchange hashpartitioning" not in ranked
