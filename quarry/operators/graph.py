@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from quarry.operators import reach
 from quarry.session import shared_root
 
+# Edges whose sources' ranks one task hands on.
+EDGES_PER_TASK = 4_000_000
+
 
 def _checkpoint(df: DataFrame) -> DataFrame:
     shared_root(df.sparkSession)
@@ -38,10 +41,10 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return _checkpoint(edges.select("src", "dst").distinct())
 
 
-def _dealt(edges: DataFrame, key: str) -> DataFrame:
+def _dealt(edges: DataFrame, key: str, parts: int | None = None) -> DataFrame:
     """``edges`` kept in partitions by ``key``, so that rounds which join one row per vertex to them move only
     those rows.  The edges are distinct, so a vertex has at most one per other vertex."""
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return edges.repartition(parts, key).persist()
 
 
@@ -171,36 +174,37 @@ def pagerank(edges: DataFrame, vertices: DataFrame, damping: float = 0.85, toler
     relative change of any rank is below ``tolerance``; an error if ``max_iterations`` rounds
     do not reach it.
     """
-    e = (edges.filter(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = _checkpoint(e.join(out_deg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")))
+    # The edges stay where the first round puts them.  A round moves one row per vertex to its edges, and
+    # what a partition adds to a vertex is summed before it is sent on, so few large partitions send least.
+    e = _distinct_edges(edges.filter("src <> dst"))
+    e = _dealt(e, "src", max(edges.sparkSession.sparkContext.defaultParallelism, e.count() // EDGES_PER_TASK))
     ids = vertices.select("id").distinct()
-    dangling_ids = ids.join(out_deg.select(F.col("src").alias("id")), "id", "left_anti") \
-                      .withColumn("dangling", F.lit(True))
     v_count = ids.count()
     if not v_count:
+        e.unpersist()
         return ids.withColumn("rank", F.lit(0.0))
-    marked = _checkpoint(ids.join(dangling_ids, "id", "left")
-                         .select("id", F.coalesce("dangling", F.lit(False)).alias("dangling")))
-    ranks = _checkpoint(marked.withColumn("rank", F.lit(1.0 / v_count)))
-    dangling_mass = ranks.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    out_deg = e.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("deg"))
+    # Vertices without out-edges have no ``deg``.
+    ranks = _checkpoint(ids.join(out_deg, "id", "left").withColumn("rank", F.lit(1.0 / v_count)))
+    dangling_mass = ranks.filter("deg IS NULL").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iterations):
-        contrib = (weighted.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
+        # Joins by broadcast would send the ranks to every executor and leave them with the driver.
+        shares = ranks.select(F.col("id").alias("src"), (F.col("rank") / F.col("deg")).alias("share")).hint("shuffle_hash")
+        contrib = e.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("c")).hint("shuffle_hash")
         base = (1.0 - damping) / v_count + damping * dangling_mass / v_count
-        new = (ranks.select("id", "dangling", F.col("rank").alias("old"))
-               .join(contrib, "id", "left")
-               .select("id", "dangling", "old",
-                       (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
+        new = (ranks.withColumnRenamed("rank", "old").join(contrib, "id", "left")
+               .select("id", "deg", "old", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
         # Each round reads the previous ranks twice, so the plan would double every
         # round; a reliable checkpoint per round keeps it one round deep.
         new = _checkpoint(new)
         stats = new.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-                        F.sum(F.when(F.col("dangling"), F.col("rank"))).alias("mass")).first()
+                        F.sum(F.when(F.col("deg").isNull(), F.col("rank"))).alias("mass")).first()
         ranks = new.drop("old")
         dangling_mass = stats["mass"] or 0.0
         if stats["delta"] is None or stats["delta"] < tolerance:
+            e.unpersist()
             return ranks.select("id", "rank")
+    e.unpersist()
     raise RuntimeError(f"ranks still change by {stats['delta']:.1e} after {max_iterations} rounds")
 
 
