@@ -25,6 +25,16 @@ def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
     assert found.rdd.getNumPartitions() == pairs // 20 > 4
 
 
+def test_rows_are_dealt_out_before_they_are_summed(spark, monkeypatch):
+    monkeypatch.setattr(sim, "ROWS_PER_TASK", 10)
+    ratings = spark.createDataFrame([(u, m, 1 + (u + m) % 5) for u in range(10) for m in range(8)] + [(0, 0, 5)], "user_id long, movie_id long, rating int")
+    sums = sim.user_item_sums(ratings)
+    assert sums.count() == 80 and tuple(sums.filter("user = 0 AND item = 0").first()) == (0, 0, 2, 6, 26)
+    assert sums.rdd.getNumPartitions() == 81 // 10
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.rindex("Exchange"):]
+
+
 def test_rounds_of_core_numbers_broadcast_nothing(spark, monkeypatch):
     plans, store = [], graph._checkpoint
     monkeypatch.setattr(graph, "_checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or store(df))
