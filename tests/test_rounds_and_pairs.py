@@ -6,6 +6,7 @@ from collections import defaultdict
 from quarry.operators import graph
 from quarry.operators import similarity as sim
 from quarry.plans import similarity
+from quarry.plans._common import usable_ratings
 
 
 def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
@@ -35,6 +36,15 @@ def test_rows_are_dealt_out_before_they_are_summed(spark, monkeypatch):
     assert "Aggregate" not in plan[plan.rindex("Exchange"):]
 
 
+def test_export_sorts_pairs_in_as_many_tasks_as_sum_them(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sim, "PAIRS_PER_TASK", 500)
+    found = similarity.export_similarities_sorted_text(spark, small_dir)
+    tasks = sim.pair_tasks(sim.user_item_sums(usable_ratings(spark, small_dir)))
+    assert found.rdd.getNumPartitions() == tasks > 4
+    rows = [(r.movie_a, r.movie_b) for r in found.collect()]
+    assert rows and rows == sorted(rows)
+
+
 def test_rounds_of_core_numbers_broadcast_nothing(spark, monkeypatch):
     plans, store = [], graph._checkpoint
     monkeypatch.setattr(graph, "_checkpoint", lambda df: plans.append(df._jdf.queryExecution().toString()) or store(df))
